@@ -170,4 +170,4 @@ def top_felony_blocks(incidents: DataFrame, blocks: DataFrame, radius_km: float
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("felonies").desc(), F.col("block_id"))).cast("int"))
     return (ranked.join(blocks.select("block_id", "lat", "lon"), "block_id")
-            .select("rank", "block_id", "felonies", "lat", "lon"))
+            .select("rank", "block_id", "felonies", "lat", "lon").orderBy("rank"))
