@@ -104,10 +104,14 @@ def _classified(parsed: DataFrame, typed: dict[str, Column], steps,
     staged = parsed.withColumns(typed) if typed else parsed
     outcome, reason = _decide(steps)
     decided = staged.select("*", outcome.alias("outcome"), reason.alias("reason"))
-    return decided.select(
-        "line", "outcome", "reason", *keep,
+    # The classified rows pass through a generator so that filters on the
+    # outcome stay above it: pushed below, they would repeat every check.
+    row = F.struct(
+        F.col("line").alias("line"), F.col("outcome").alias("outcome"), F.col("reason").alias("reason"),
+        *[F.col(c).alias(c) for c in keep],
         *[expr.alias(name) for name, expr in outputs.items()],
     )
+    return decided.select(F.inline(F.array(row)))
 
 
 def report_year(report_date: Column) -> Column:

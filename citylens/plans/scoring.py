@@ -72,6 +72,10 @@ def proximity_sums(points: DataFrame, blocks: DataFrame, radius_km: float = SEAR
     """
     located = points.groupBy(*by, "lat", "lon").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("weight").alias("_w"))
+    # Distinct locations are few bytes but each fans out to 27 probes and
+    # many distance tests; spread them over every core rather than letting
+    # the small shuffle coalesce into a single task.
+    located = located.repartition(points.sparkSession.sparkContext.defaultParallelism)
     pairs = radius_join(located, blocks.select("block_id", "lat", "lon"), radius_km,
                         target_rows=block_rows)
     return pairs.groupBy(*by, "block_id").agg(

@@ -36,6 +36,20 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    Splitting and validating lines is CPU-bound, and a small feed stored in a
+    single Parquet row group scans as one task. Large feeds scan as many
+    more splits than there are cores and are returned untouched, so no
+    shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Read a raw feed as ``(line)``.
 
@@ -46,19 +60,19 @@ def read_lines(spark: SparkSession, path: str, with_order: bool = False) -> Data
     if _is_parquet(path):
         df = spark.read.parquet(path)
         if not with_order:
-            return df.select("line")
+            return spread(df.select("line"))
         order = F.struct(F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.row_index").alias("row"))
-        return df.select("line", order.alias("line_order"))
+        return spread(df.select("line", order.alias("line_order")))
     df = spark.read.text(path).withColumnRenamed("value", "line")
     if not with_order:
-        return df
+        return spread(df)
     # Text files are split at byte offsets; the offset of the split and the
     # row's increasing id within it keep the file order.
     order = F.struct(F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("row"),
                      F.monotonically_increasing_id().alias("seq"))
-    return df.select("line", order.alias("line_order"))
+    return spread(df.select("line", order.alias("line_order")))
 
 
 def read_zip_requests(spark: SparkSession, path: str) -> DataFrame:
