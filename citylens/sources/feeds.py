@@ -58,7 +58,8 @@ def read_lines(spark: SparkSession, path: str, with_order: bool = False) -> Data
     the file), for feeds where a later line overrides an earlier one.
     """
     if _is_parquet(path):
-        df = spark.read.parquet(path)
+        # The schema is known: passing it skips reading file footers to infer it.
+        df = spark.read.schema(LINE_SCHEMA).parquet(path)
         if not with_order:
             return spread(df.select("line"))
         order = F.struct(F.col("_metadata.file_path").alias("file"),
