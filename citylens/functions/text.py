@@ -59,6 +59,19 @@ def field(fields: Column, position: int) -> Column:
     return unquote(F.get(fields, position))
 
 
+def named_field(fields: str, position: int) -> Column:
+    """``field`` over the array column named ``fields``, as one SQL expression.
+
+    Equivalent to ``field(F.col(fields), position)``; built from text it
+    costs a single call into the JVM, which matters for wide feeds.
+    """
+    x = f"get(`{fields}`, {position})"
+    return F.expr(
+        f"CASE WHEN startswith({x}, '\"') AND endswith({x}, '\"') AND length({x}) >= 2 "
+        f"THEN replace(substring({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END"
+    )
+
+
 def is_empty(value: Column) -> Column:
     """True for an empty or missing field; a space is not empty."""
     return value.isNull() | (F.length(value) == 0)

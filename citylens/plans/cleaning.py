@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from citylens.functions.geo import valid_coordinates
 from citylens.functions.text import (
     NUMBER_PATTERN,
-    field,
     fill_blank,
     is_empty,
     is_integer,
+    named_field,
     strip_chars,
     strip_edges,
     to_double,
@@ -86,9 +86,8 @@ def _fields(lines: DataFrame, positions: list[int], keep: tuple[str, ...] = ())
     named columns, which keeps the generated code small.
     """
     p = with_fields(lines, keep=keep)
-    f = F.col("fields")
-    return p.select("line", F.size(f).alias("n_fields"), *keep,
-                    *[field(f, i).alias(f"f{i}") for i in sorted(set(positions))])
+    return p.select("line", F.size("fields").alias("n_fields"), *keep,
+                    *[named_field("fields", i).alias(f"f{i}") for i in sorted(set(positions))])
 
 
 def _any_empty(positions: list[int]) -> Column:
