@@ -10,6 +10,8 @@ restarted stream resumes from its checkpoint.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citylens.plans import cleaning as C
@@ -325,7 +327,8 @@ def profile_lots(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_stage(spark: SparkSession, root: str) -> DataFrame:
     """All five profiles in one long table, each written under its dataset."""
-    profiles = {feed: _profile_job(spark, root, feed) for feed in C.CLEANERS}
+    with ThreadPoolExecutor(max_workers=len(C.CLEANERS)) as pool:
+        profiles = dict(zip(C.CLEANERS, pool.map(lambda feed: _profile_job(spark, root, feed), C.CLEANERS)))
     return PR.profile_stage(profiles)
 
 

@@ -17,6 +17,7 @@ accounting all derive from one parse. Repeated lines stay repeated.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -409,7 +410,11 @@ def clean_stage(spark: SparkSession, raw_paths: dict[str, str], out_dir: str,
     (usually ``citylens.sources.read_lines``). Writes five cleaned tables,
     five reject tables and ``<out_dir>/accounting`` (one row per feed).
     """
-    accounts = [run_cleaner(spark, feed, read(spark, raw_paths[feed]), out_dir) for feed in CLEANERS]
+    # The feeds are independent: their jobs are submitted together and
+    # Spark's scheduler shares the executors between them.
+    with ThreadPoolExecutor(max_workers=len(CLEANERS)) as pool:
+        accounts = list(pool.map(
+            lambda feed: run_cleaner(spark, feed, read(spark, raw_paths[feed]), out_dir), CLEANERS))
     combined = accounts[0]
     for more in accounts[1:]:
         combined = combined.unionByName(more)

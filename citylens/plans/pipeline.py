@@ -17,6 +17,8 @@ restarts from the cleaned tables without reading the raw feeds.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citylens.functions.geo import SEARCH_RADIUS_KM
@@ -51,13 +53,15 @@ def profile_all(spark: SparkSession, paths: FeedPaths, out: str) -> DataFrame:
 
     Returns the combined long profile ``(dataset, metric, key, value)``.
     """
-    profiles = {}
-    for feed in C.CLEANERS:
+    def one(feed: str) -> DataFrame:
         raw = read_lines(spark, paths.raw()[feed])
         cleaned = C.read_cleaned(spark, cleaned_dir(out), feed)
         prof = materialize(PR.profile(feed, raw, cleaned))
         write_profile(prof, f"{out}/profiled/{PR.PROFILE_DATASETS[feed]}")
-        profiles[feed] = prof
+        return prof
+
+    with ThreadPoolExecutor(max_workers=len(C.CLEANERS)) as pool:
+        profiles = dict(zip(C.CLEANERS, pool.map(one, C.CLEANERS)))
     combined = PR.profile_stage(profiles)
     write_table(combined, f"{out}/profiled/all")
     return spark.read.parquet(f"{out}/profiled/all")

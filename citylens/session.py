@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 # executor. A block table row is about 100 bytes, so the bound is ~100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_FOLDER_LOCK = threading.Lock()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -27,22 +30,26 @@ def shared_dir(spark: SparkSession) -> str:
     folder of its own.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "before running jobs that write tables or checkpoints"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="citylens-"))
-        path = sc.getCheckpointDir()
+    with _FOLDER_LOCK:
+        path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        if not path:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a shared folder "
+                    "before running jobs that write tables or checkpoints"
+                )
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="citylens-"))
+            path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the folder of ``shared_dir``."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+        folder = shared_dir(spark) + "/checkpoints"
+        with _FOLDER_LOCK:
+            if spark.sparkContext.getCheckpointDir() is None:
+                spark.sparkContext.setCheckpointDir(folder)
 
 
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
