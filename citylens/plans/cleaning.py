@@ -227,7 +227,9 @@ def classify_valuations(lines: DataFrame, roll_year: str | None = VALUATION_ROLL
     p = _fields(lines, [0, 1, 2, 3, 7, 57, 73, 77, 88, 90])
     c = F.col
     typed = {
-        "value_v": F.when(is_integer(c("f57")), c("f57").try_cast("bigint")),
+        # A market value is an optional minus followed by digits.
+        "value_v": F.when(F.coalesce(c("f57").rlike(r"^-?[0-9]+$"), F.lit(False)),
+                          c("f57").try_cast("bigint")),
         "area_v": to_double(c("f88")),
     }
     wrong_year = (c("f7") != F.lit(roll_year)) if roll_year is not None else is_empty(c("f7"))

@@ -200,7 +200,7 @@ def clean_valuations(lines, year="2020"):
         reason = None
         if any(f[i] == "" for i in (0, 1, 2, 3, 57, 77, 88)):
             reason = "missing_field"
-        elif not re.match(r"^[+-]?[0-9]+$", f[57]):
+        elif not re.match(r"^-?[0-9]+$", f[57]):
             reason = "bad_value"
         elif num(f[88]) is None:
             reason = "bad_area"
