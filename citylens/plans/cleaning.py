@@ -394,7 +394,11 @@ def run_cleaner(spark: SparkSession, feed: str, lines: DataFrame, out_dir: str)
     accounting table ``<out_dir>/<feed>_accounting``.
     """
     cleaner = CLEANERS[feed]
-    classified = cleaner.classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only quarantined rows need the raw text; dropping it from the rest keeps
+    # the persisted rows about the size of the cleaned table, not the feed.
+    classified = (cleaner.classify(lines)
+                  .withColumn("line", F.when(F.col("outcome") == REJECTED, F.col("line")))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         write_table(kept_rows(classified, cleaner.columns), cleaned_path(out_dir, feed))
         write_table(rejected_rows(classified), rejects_path(out_dir, feed))
