@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citylens.plans import access as A
 from citylens.plans import cleaning as C
 from citylens.plans import lookup as L
 from citylens.plans import pipeline as PL
@@ -168,6 +169,25 @@ def crime_score_by_year(spark: SparkSession, root: str) -> DataFrame:
     return S.crime_scores_by_year(city.blocks, city.incidents, block_rows=city.block_rows)
 
 
+def school_deserts(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks with lots and no school within 1.5 km."""
+    city = City.from_folder(spark, root)
+    return A.school_deserts(city.blocks, city.cleaned("schools"), block_rows=city.block_rows)
+
+
+def station_catchment(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: blocks and lots within 1.5 km."""
+    city = City.from_folder(spark, root)
+    return A.station_catchment(city.cleaned("stations"), city.blocks, block_rows=city.block_rows)
+
+
+def zip_crime_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per zip and report year: the mean yearly felony score of its blocks."""
+    city = City.from_folder(spark, root)
+    yearly = S.crime_scores_by_year(city.blocks, city.incidents, block_rows=city.block_rows)
+    return A.zip_crime_trend(yearly, city.zips)
+
+
 # Prices -------------------------------------------------------------------
 
 def block_price(spark: SparkSession, root: str) -> DataFrame:

@@ -298,3 +298,30 @@ def test_quality_views(spark, dataset):
     exact = len({r["complaint_id"] for r in m.incidents})
     assert abs(est[("incidents", "complaint_id")] - exact) <= 0.05 * exact
     assert est[("lots", "borough")] == len({r["borough"] for r in m.lots})
+
+
+def test_access_views(spark, dataset):
+    root, m = dataset
+    from model import hav, scale, sums as model_sums, year_of
+    deserts = {r.block_id for r in jobs.school_deserts(spark, root).collect()}
+    reached = {b for b, (la, lo, _) in m.blocks.items()
+               if any(hav(s["lat"], s["lon"], la, lo) <= 1.5 for s in m.schools)}
+    assert deserts == set(m.blocks) - reached
+    catch = {(r.station_id, r.name, r.lines): (r.blocks, r.lots) for r in jobs.station_catchment(spark, root).collect()}
+    for s in m.stations:
+        near = [b for b, (la, lo, _) in m.blocks.items() if hav(s["lat"], s["lon"], la, lo) <= 1.5]
+        assert catch[(s["station_id"], s["name"], s["lines"])] == (len(near), sum(m.blocks[b][2] for b in near))
+    trend = {(r.zipcode, r.year): (r.blocks, r.crime_score) for r in jobs.zip_crime_trend(spark, root).collect()}
+    years = sorted({year_of(r["report_date"]) for r in m.incidents})
+    want = {}
+    for y in years:
+        pts = [(r["lat"], r["lon"], 1.0 if r["level"] == "FELONY" else 0.0)
+               for r in m.incidents if year_of(r["report_date"]) == y]
+        sc = scale(model_sums(pts, m.blocks))
+        by_zip = {}
+        for b, z in m.zips:
+            by_zip.setdefault(z, []).append(sc.get(b, 0.0))
+        for z, vals in by_zip.items():
+            want[(z, y)] = (len(vals), sum(vals) / len(vals))
+    assert trend.keys() == want.keys()
+    assert all(trend[k][0] == v[0] and close(trend[k][1], v[1]) for k, v in want.items())
