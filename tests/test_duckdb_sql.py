@@ -10,7 +10,7 @@ import pytest
 from conftest import data_dir
 
 from citylens import jobs
-from citylens.plans import reference_sql as Q
+from citylens.plans import duckdb_sql as Q
 
 TABLES = ["complaint_lines", "lot_lines", "valuation_lines", "station_lines", "school_lines",
           "population_lines", "zip_requests", "location_requests"]
