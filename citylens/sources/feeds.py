@@ -36,18 +36,35 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+# Input bytes per task when a small scan is spread over more tasks.
+SPREAD_BYTES_PER_TASK = 512 * 1024
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
+    """Spread a scan that yields fewer partitions than cores.
 
-    Splitting and validating lines is CPU-bound, and a small feed stored in a
-    single Parquet row group scans as one task. Large feeds scan as many
-    more splits than there are cores and are returned untouched, so no
-    shuffle is added where the data is big.
+    Splitting and validating lines is CPU-bound, and a feed stored in a single
+    Parquet row group scans as one task. Such a scan is redistributed over
+    about one task per 512 KB of input, at most one per core. Large feeds
+    scan as more splits than there are cores and are returned untouched, so
+    no shuffle is added where the data is big; tiny feeds stay in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = df.rdd.getNumPartitions()
+    if parts >= cores:
+        return df
+    wanted = min(cores, -(-_input_bytes(df) // SPREAD_BYTES_PER_TASK))
+    return df.repartition(wanted) if wanted > parts else df
 
 
 def read_lines(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
