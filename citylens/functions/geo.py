@@ -19,16 +19,19 @@ SEARCH_RADIUS_KM = 1.5
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
-                 radius_km: float = EARTH_RADIUS_KM) -> Column:
+                 radius_km: float = EARTH_RADIUS_KM, cos1: Column | None = None,
+                 cos2: Column | None = None) -> Column:
     """Great-circle distance in km between two points given in degrees.
 
     ``h = sin²(Δφ/2) + cos φ1 cos φ2 sin²(Δλ/2)`` and ``d = 2R·asin(√h)``;
-    ``h`` is clamped to 1 so that rounding never yields NaN.
+    ``h`` is clamped to 1 so that rounding never yields NaN. ``cos1`` and
+    ``cos2`` may carry precomputed ``cos φ`` of either point.
     """
     dphi = F.radians(lat2 - lat1)
     dlam = F.radians(lon2 - lon1)
-    h = (F.pow(F.sin(dphi / 2), 2)
-         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlam / 2), 2))
+    c1 = cos1 if cos1 is not None else F.cos(F.radians(lat1))
+    c2 = cos2 if cos2 is not None else F.cos(F.radians(lat2))
+    h = F.pow(F.sin(dphi / 2), 2) + c1 * c2 * F.pow(F.sin(dlam / 2), 2)
     h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
     return 2.0 * radius_km * F.asin(F.sqrt(h))
 
@@ -56,6 +59,43 @@ def grid_cell_size(radius_km: float, earth_radius_km: float = EARTH_RADIUS_KM) -
     return chord * (1.0 + 1e-9)
 
 
+# A packed cell key holds each axis index in 21 bits, offset to be positive.
+_AXIS_BITS = 21
+_AXIS_OFFSET = 1 << (_AXIS_BITS - 1)
+
+
+def packs_cells(cell_size: float) -> bool:
+    """True when every cell index of this grid, and its neighbours, fits a packed key."""
+    return 1.0 / cell_size + 2 < _AXIS_OFFSET
+
+
+def packed_cell_of(lat: Column, lon: Column, cell_size: float) -> Column:
+    """Grid cell of a point as one long: three 21-bit axis indexes.
+
+    A single long key lets a hash join use Spark's specialised long-keyed
+    map. Valid when ``packs_cells(cell_size)``.
+    """
+    x, y, z = unit_vector(lat, lon)
+
+    def axis(v: Column) -> Column:
+        return (F.floor(v / cell_size) + _AXIS_OFFSET).cast("long")
+
+    return (F.shiftleft(axis(x), 2 * _AXIS_BITS)
+            .bitwiseOR(F.shiftleft(axis(y), _AXIS_BITS))
+            .bitwiseOR(axis(z)))
+
+
+def packed_neighbour_cells(cell: Column) -> Column:
+    """Array of the 27 packed cells around and including ``cell``.
+
+    Neighbour indexes stay inside their 21 bits, so adding the shifted
+    offsets never carries from one axis into the next.
+    """
+    offsets = sorted({(dx << (2 * _AXIS_BITS)) + (dy << _AXIS_BITS) + dz
+                      for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)})
+    return F.array(*[cell + F.lit(o) for o in offsets])
+
+
 def cell_of(lat: Column, lon: Column, cell_size: float) -> Column:
     """Grid cell of a point, as a struct of three longs (cx, cy, cz)."""
     x, y, z = unit_vector(lat, lon)

@@ -26,6 +26,9 @@ from citylens.functions.geo import (
     grid_cell_size,
     haversine_km,
     neighbour_cells,
+    packed_cell_of,
+    packed_neighbour_cells,
+    packs_cells,
 )
 from citylens.session import BROADCAST_ROW_LIMIT
 
@@ -49,25 +52,36 @@ def radius_join(points: DataFrame, targets: DataFrame, radius_km: float, *,
     size = grid_cell_size(radius_km, earth_radius_km)
     if target_rows is None:
         target_rows = targets.count()
+    if packs_cells(size):
+        cell, around = packed_cell_of, packed_neighbour_cells
+    else:
+        cell, around = cell_of, neighbour_cells
     t = targets.select(
         F.col(target_key),
         F.col("lat").alias("t_lat"),
         F.col("lon").alias("t_lon"),
-        cell_of(F.col("lat"), F.col("lon"), size).alias("_cell"),
+        F.cos(F.radians("lat")).alias("_t_cos"),
+        cell(F.col("lat"), F.col("lon"), size).alias("_cell"),
     )
     valid = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    # Each point's own cell and cos φ are computed once, in their own
+    # columns, before its neighbour cells are listed: built inline, every one
+    # of the 27 neighbours would repeat the trigonometry.
+    located = points.withColumns({
+        "_home": F.when(valid, cell(F.col("lat"), F.col("lon"), size)),
+        "_cos": F.cos(F.radians("lat")),
+    })
     if target_rows <= BROADCAST_ROW_LIMIT:
-        probes = points.withColumn(
-            "_cell",
-            F.explode_outer(F.when(valid, neighbour_cells(cell_of(F.col("lat"), F.col("lon"), size)))),
-        )
+        probes = located.withColumn(
+            "_cell", F.explode_outer(F.when(F.col("_home").isNotNull(), around(F.col("_home")))))
         joined = probes.join(F.broadcast(t), "_cell", "left" if how == "left" else "inner")
     else:
-        t = t.withColumn("_cell", F.explode(neighbour_cells(F.col("_cell"))))
-        probes = points.withColumn("_cell", F.when(valid, cell_of(F.col("lat"), F.col("lon"), size)))
+        t = t.withColumn("_cell", F.explode(around(F.col("_cell"))))
+        probes = located.withColumn("_cell", F.col("_home"))
         joined = probes.join(t, "_cell", "left" if how == "left" else "inner")
-    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"), earth_radius_km)
-    joined = joined.drop("_cell").withColumn("distance_km", distance)
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"), earth_radius_km,
+                            cos1=F.col("_cos"), cos2=F.col("_t_cos"))
+    joined = joined.withColumn("distance_km", distance).drop("_cell", "_home", "_cos", "_t_cos")
     if how == "inner":
         return joined.where(F.col("distance_km") <= radius_km)
     if how != "left":
