@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
-from model import Model, block_prices, clean_valuations, fenced, layer_points, sums
+from model import Model, block_prices, clean_valuations, sums
 
 from citylens import jobs
 
