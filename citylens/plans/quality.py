@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.operators.profiling import union_all
@@ -49,8 +49,11 @@ def incident_hotspots(incidents: DataFrame, limit: int = 20) -> DataFrame:
     counts = incidents.groupBy("lat", "lon").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(F.when(F.col("level") == F.lit("FELONY"), 1)).alias("felonies"))
-    order = [F.col("incidents").desc(), F.col("lat"), F.col("lon")]
-    top = counts.orderBy(*order).limit(limit)
-    # The window runs over at most ``limit`` rows.
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "lat", "lon", "incidents", "felonies")
+    top = counts.orderBy(F.col("incidents").desc(), F.col("lat"), F.col("lon")).limit(limit)
+    # The at most ``limit`` rows are numbered from one sorted list.
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("incidents")).alias("_order"), "lat", "lon", "incidents", "felonies"))).alias("_rows"))
+    return (ranked.select(F.posexplode("_rows").alias("_pos", "_r"))
+            .select((F.col("_pos") + 1).cast("int").alias("rank"), "_r.lat", "_r.lon", "_r.incidents",
+                    "_r.felonies")
+            .orderBy("rank"))

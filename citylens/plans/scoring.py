@@ -19,7 +19,7 @@ location once and the only large shuffle is that map-side-combined sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.geo import SEARCH_RADIUS_KM
@@ -170,8 +170,10 @@ def top_felony_blocks(incidents: DataFrame, blocks: DataFrame, radius_km: float
     sums = proximity_sums(felonies, blocks, radius_km, by=(), block_rows=block_rows)
     top = (sums.select("block_id", F.col("points").alias("felonies"))
            .orderBy(F.col("felonies").desc(), F.col("block_id")).limit(limit))
-    # The window runs over at most ``limit`` rows.
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("felonies").desc(), F.col("block_id"))).cast("int"))
+    # The at most ``limit`` rows are numbered from one sorted list.
+    listed = top.agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("felonies")).alias("_order"), "block_id", "felonies"))).alias("_rows"))
+    ranked = listed.select(F.posexplode("_rows").alias("_pos", "_r")).select(
+        (F.col("_pos") + 1).cast("int").alias("rank"), "_r.block_id", "_r.felonies")
     return (ranked.join(blocks.select("block_id", "lat", "lon"), "block_id")
             .select("rank", "block_id", "felonies", "lat", "lon").orderBy("rank"))
