@@ -85,18 +85,24 @@ class City:
 
     # Blocks ---------------------------------------------------------------
 
+    @cached_property
+    def block_table(self) -> DataFrame:
+        """Block centroids with their zips, computed once and checkpointed."""
+        return materialize(B.block_table(self.lots))
+
     @cached_property
     def blocks(self) -> DataFrame:
-        """Block centroids, computed once and checkpointed."""
-        return materialize(B.block_centroids(self.lots))
+        """Block centroids: ``block_id``, ``lat``, ``lon``, ``lots``."""
+        return self.block_table.select("block_id", "lat", "lon", "lots")
 
     @cached_property
     def block_rows(self) -> int:
-        return self.blocks.count()
+        return self.block_table.count()
 
     @cached_property
     def zips(self) -> DataFrame:
-        return B.block_zips(self.lots)
+        """The block-to-zip bridge."""
+        return B.zips_of(self.block_table)
 
     # Scores ---------------------------------------------------------------
 
