@@ -172,3 +172,38 @@ def test_scaling(spark):
 
 def test_fenced_partition_shift_matches_increasing_id():
     assert fenced_module._PARTITION_SHIFT == 33
+
+
+def test_hot_location_sums_equal_brute_force(spark):
+    from citylens.plans.scoring import proximity_sums
+    rng = random.Random(11)
+    blocks = [(f"b{i}", 40.7 + rng.uniform(-0.03, 0.03), -74.0 + rng.uniform(-0.03, 0.03)) for i in range(80)]
+    spread = [(40.7 + rng.uniform(-0.04, 0.04), -74.0 + rng.uniform(-0.04, 0.04), float(rng.randint(0, 1)))
+              for _ in range(1000)]
+    hot = [(40.7001, -74.0002, 1.0)] * 500  # a third of all rows at one address
+    points = spread + hot
+    pdf = spark.createDataFrame([("crime", la, lo, w) for la, lo, w in points],
+                                "layer string, lat double, lon double, weight double")
+    bdf = spark.createDataFrame(blocks, "block_id string, lat double, lon double")
+    got = {r.block_id: (r.points, r.weight_sum) for r in proximity_sums(pdf, bdf).collect()}
+    want = {}
+    for la, lo, w in points:
+        for b, bla, blo in blocks:
+            if hav(la, lo, bla, blo) <= 1.5:
+                n, s = want.get(b, (0, 0.0))
+                want[b] = (n + 1, s + w)
+    assert got.keys() == want.keys()
+    assert all(got[b][0] == want[b][0] and math.isclose(got[b][1], want[b][1]) for b in want)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_nearest_within_keeps_every_probe(spark, monkeypatch, broadcast):
+    from citylens.operators import nearest_within
+    if not broadcast:
+        monkeypatch.setattr(radius_module, "BROADCAST_ROW_LIMIT", 0)
+    probes = spark.createDataFrame([(1, 40.7, -74.0), (2, None, None), (3, 10.0, 10.0), (4, 40.705, -74.0)],
+                                   "pid int, lat double, lon double")
+    targets = spark.createDataFrame([("a", 40.7001, -74.0), ("b", 40.7001, -74.0), ("c", 40.71, -74.0)],
+                                    "block_id string, lat double, lon double")
+    got = {r.pid: r.block_id for r in nearest_within(probes, targets, 1.5, probe_key="pid").collect()}
+    assert got == {1: "a", 2: None, 3: None, 4: "a"}
