@@ -2,8 +2,10 @@
 
 Jobs that write tables, checkpoint intermediate results or keep streaming
 state put them under the folder the cluster names in ``spark.checkpoint.dir``
-(a shared file system on a cluster). The folder is read from the session and
-never invented here, so a job cannot silently write to a machine-local path.
+(a shared file system on a cluster). The folder is read from the session; on
+a cluster a missing setting is an error, so a job cannot silently write to a
+machine-local path. Only a local-mode session, whose local disk is the shared
+disk, gets a fresh folder of its own when the setting is absent.
 """
 
 from __future__ import annotations
