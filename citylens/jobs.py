@@ -175,6 +175,12 @@ def school_deserts(spark: SparkSession, root: str) -> DataFrame:
     return A.school_deserts(city.blocks, city.cleaned("schools"), block_rows=city.block_rows)
 
 
+def nearest_school_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Every block with the distance to its nearest school, with no radius cap."""
+    city = City.from_folder(spark, root)
+    return A.nearest_school_distance(city.blocks, city.cleaned("schools"))
+
+
 def station_catchment(spark: SparkSession, root: str) -> DataFrame:
     """Per station: blocks and lots within 1.5 km."""
     city = City.from_folder(spark, root)

@@ -17,6 +17,8 @@ their neighbour cells instead and both sides are shuffled on the cell key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from citylens.functions.geo import (
     packed_neighbour_cells,
     packs_cells,
 )
-from citylens.session import BROADCAST_ROW_LIMIT
+from citylens.session import BROADCAST_ROW_LIMIT, materialize
 
 
 def radius_join(points: DataFrame, targets: DataFrame, radius_km: float, *,
@@ -123,3 +125,43 @@ def nearest_within(probes: DataFrame, targets: DataFrame, radius_km: float, *, p
     )
     return reduced.select(*cols, F.col("_best")[target_key].alias(target_key),
                           F.col("_best")["distance_km"].alias("distance_km"))
+
+
+def nearest_anywhere(probes: DataFrame, targets: DataFrame, *, probe_key: str,
+                     target_key: str = "block_id", start_km: float = 1.5, growth: float = 4.0,
+                     target_rows: int | None = None,
+                     earth_radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """For every probe, the nearest target at any distance (exact).
+
+    Probes are searched within ``start_km`` first; those with no target in
+    range are searched again with the radius multiplied by ``growth``, until
+    every probe has a target or the radius spans the globe. A probe's answer
+    within radius r is its true nearest target whenever any target lies
+    within r, so every round is exact, and each round touches only the
+    probes still unanswered. Probes with NULL coordinates, or with no target
+    at all, get NULL.
+    """
+    if target_rows is None:
+        target_rows = targets.count()
+    cols = probes.columns
+    half_circumference = math.pi * earth_radius_km
+    remaining = probes
+    answered = []
+    radius = start_km
+    while True:
+        near = materialize(nearest_within(remaining, targets, radius, probe_key=probe_key,
+                                          target_key=target_key, target_rows=target_rows,
+                                          earth_radius_km=earth_radius_km))
+        answered.append(near.where(F.col(target_key).isNotNull()))
+        missing = near.where(F.col(target_key).isNull())
+        searchable = missing.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        if radius >= half_circumference or searchable.count() == 0:
+            answered.append(missing)
+            break
+        answered.append(missing.where(F.col("lat").isNull() | F.col("lon").isNull()))
+        remaining = searchable.select(*cols)
+        radius = min(radius * growth, half_circumference)
+    out = answered[0]
+    for more in answered[1:]:
+        out = out.unionByName(more)
+    return out

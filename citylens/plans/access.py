@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.geo import SEARCH_RADIUS_KM
-from citylens.operators.radius import radius_join
+from citylens.operators.radius import nearest_anywhere, radius_join
 
 
 def school_deserts(blocks: DataFrame, schools: DataFrame, radius_km: float = SEARCH_RADIUS_KM,
@@ -50,3 +50,18 @@ def zip_crime_trend(scores_by_year: DataFrame, zips: DataFrame) -> DataFrame:
     return (scores_by_year.join(zips, "block_id")
             .groupBy("zipcode", "year")
             .agg(F.count(F.lit(1)).alias("blocks"), F.avg("crime_score").alias("crime_score")))
+
+
+def nearest_school_distance(blocks: DataFrame, schools: DataFrame) -> DataFrame:
+    """Every block with the distance to its nearest school, however far.
+
+    Columns: ``block_id``, ``lots``, ``nearest_school_km`` (NULL only when
+    there is no school at all). Blocks above 1.5 km are the school deserts.
+    """
+    sites = (schools.select("lat", "lon").distinct()
+             .select(F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")).alias("site"),
+                     "lat", "lon"))
+    near = nearest_anywhere(blocks.select("block_id", "lat", "lon"), sites, probe_key="block_id",
+                            target_key="site")
+    return (blocks.select("block_id", "lots").join(near.select("block_id", "distance_km"), "block_id", "left")
+            .select("block_id", "lots", F.col("distance_km").alias("nearest_school_km")))

@@ -325,3 +325,13 @@ def test_access_views(spark, dataset):
             want[(z, y)] = (len(vals), sum(vals) / len(vals))
     assert trend.keys() == want.keys()
     assert all(trend[k][0] == v[0] and close(trend[k][1], v[1]) for k, v in want.items())
+
+
+def test_nearest_school_distance(spark, dataset):
+    root, m = dataset
+    from model import hav
+    got = {r.block_id: (r.lots, r.nearest_school_km) for r in jobs.nearest_school_distance(spark, root).collect()}
+    assert got.keys() == m.blocks.keys()
+    for b, (la, lo, n) in m.blocks.items():
+        want = min((hav(s["lat"], s["lon"], la, lo) for s in m.schools), default=None)
+        assert got[b][0] == n and close(got[b][1], want), b
