@@ -297,7 +297,8 @@ def _lookup_location(spark: SparkSession, root: str, radius_km: float) -> DataFr
     city = City.from_folder(spark, root)
     report, rows = L.bounded(city.block_report())
     requests = read_location_requests(spark, FeedPaths.in_folder(root).location_requests)
-    return L.lookup_location(requests, report, city.zips, radius_km, report_rows=rows)
+    return L.lookup_location(requests, report, city.zips, radius_km, report_rows=rows,
+                             zip_lists=city.block_table.select("block_id", "zipcodes"))
 
 
 def lookup_location(spark: SparkSession, root: str) -> DataFrame:

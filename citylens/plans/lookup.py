@@ -108,18 +108,22 @@ def nearest_blocks(requests: DataFrame, targets: DataFrame, radius_km: float = S
 
 
 def lookup_location(requests: DataFrame, report: DataFrame, zips: DataFrame,
-                    radius_km: float = SEARCH_RADIUS_KM, report_rows: int | None = None) -> DataFrame:
+                    radius_km: float = SEARCH_RADIUS_KM, report_rows: int | None = None,
+                    zip_lists: DataFrame | None = None) -> DataFrame:
     """Answer coordinate lookups from a block report.
 
     Status 200 with the nearest reported block within the radius, its
     distance, price, scores and sorted zips (empty if none); status 400 with
-    NULL columns for an invalid coordinate or no block in range.
+    NULL columns for an invalid coordinate or no block in range. ``zip_lists``
+    (``block_id, zipcodes``), when at hand, saves regrouping the ``zips``
+    bridge.
     """
     if report_rows is None:
         report, report_rows = bounded(report)
     near = nearest_blocks(requests, report, radius_km, target_rows=report_rows)
+    lists = zip_lists if zip_lists is not None else block_zip_lists(zips)
     details = report.select("block_id", "avg_price", "crime_score", "subway_score",
-                            "education_score").join(block_zip_lists(zips), "block_id", "left")
+                            "education_score").join(lists, "block_id", "left")
     out = near.join(_broadcast_if_bounded(details, report_rows), "block_id", "left")
     found = F.col("block_id").isNotNull()
     return out.select(
