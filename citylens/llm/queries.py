@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylens.llm.decontaminate import contamination_report
 from citylens.llm.packing import pack
 from citylens.llm.quality import fit_quality, score_quality
 from citylens.llm.token_counts import count_tokens
@@ -31,6 +32,15 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of the benchmark."""
+    report = contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
+    return report.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, one row per piece."""
     pieces = pack(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
