@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from citylens.llm.decontaminate import contamination_report
 from citylens.llm.packing import pack
 from citylens.llm.quality import fit_quality, score_quality
+from citylens.llm.rules import judge
 from citylens.llm.token_counts import count_tokens
 
 
@@ -64,3 +65,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule features of every document and whether the document is kept."""
+    return judge(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "character_distance", "word_distance")
