@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm.decontaminate import contamination_report
+from citylens.llm.jaccard import near_duplicates
 from citylens.llm.packing import pack
 from citylens.llm.quality import fit_quality, score_quality
 from citylens.llm.rules import judge
@@ -72,3 +73,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judge(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by a similarity of 0.9 or more of their 3-word sets."""
+    return near_duplicates(table(spark, folder, "documents"), 3, 90).withColumnRenamed("n_grams", "n_shingles")
