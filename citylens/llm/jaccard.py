@@ -82,6 +82,13 @@ def frequent_grams(sets: DataFrame) -> np.ndarray:
     return np.sort(top["gram"].to_numpy().view(np.uint64))
 
 
+def stands_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which of ``values`` the sorted ``table`` holds."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
 def first_grams(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """The first grams of each node in the global order: node, size, gram."""
     def first(batches):
@@ -91,12 +98,8 @@ def first_grams(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
                 x = np.frombuffer(raw, np.uint64)
                 need = -(-len(x) * percent // 100)
                 k = len(x) - need + min(SHARED, need)
-                late = np.isin(x[:4 * k + 64], frequent) if len(frequent) else np.zeros(len(x[:4 * k + 64]), bool)
-                if (~late).sum() < k:
-                    late = np.isin(x, frequent)
-                    x = np.concatenate([x[~late], x[late]])
-                else:
-                    x = x[:4 * k + 64][~late]
+                late = stands_in(x, frequent)
+                x = np.concatenate([x[~late], x[late]])
                 rows.append(k)
                 out.append(x[:k])
             at = pa.array(np.repeat(np.arange(len(rows)), rows))
@@ -131,6 +134,7 @@ def block_links(percent: int):
         size = np.array([len(x) for x in sets], np.float64)
         common = overlaps(sets).astype(np.float64)
         linked = 100 * common >= percent * (size[:, None] + size - common)
+        np.fill_diagonal(linked, True)
         label = np.arange(len(nodes))
         while True:  # the smallest label among the neighbours, until none changes
             new = np.where(linked, label, len(nodes)).min(1)
