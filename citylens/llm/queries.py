@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from citylens.llm.decontaminate import contamination_report
 from citylens.llm.jaccard import near_duplicates
+from citylens.llm.licenses import scan_licenses
 from citylens.llm.packing import pack
 from citylens.llm.quality import fit_quality, score_quality
 from citylens.llm.rules import judge
 from citylens.llm.token_counts import count_tokens
+from citylens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,16 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by a similarity of 0.9 or more of their 3-word sets."""
     return near_duplicates(table(spark, folder, "documents"), 3, 90).withColumnRenamed("n_grams", "n_shingles")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document: a probability per category and overall."""
+    docs = table(spark, folder, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, table(spark, folder, "labels")))
+    return (scores.withColumnRenamed("toxic", "score")
+            .withColumn("toxic", F.col("score") >= 0.5))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents, with their coverage and place."""
+    return scan_licenses(table(spark, folder, "documents"))
