@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from citylens.llm.decontaminate import contamination_report
 from citylens.llm.jaccard import near_duplicates
 from citylens.llm.licenses import scan_licenses
+from citylens.llm.maxent import count_words, score_texts, train
 from citylens.llm.packing import pack
 from citylens.llm.quality import fit_quality, score_quality
 from citylens.llm.rules import judge
@@ -93,3 +94,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents, with their coverage and place."""
     return scan_licenses(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth is held out of training."""
+    docs = table(spark, folder, "documents")
+    held_out = in_fold(10, 0)
+    known = docs.where(~held_out)
+    vocabulary = count_words(known)
+    return score_texts(docs, vocabulary, train(known, vocabulary)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
