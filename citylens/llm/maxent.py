@@ -28,7 +28,7 @@ from citylens.llm.text import hash_strings, mix, shared_table, slices, split_wor
 
 CLASSES = 32
 OWN_CLASS = 12  # frequent words with a class of their own; the last class is the end of a text
-FEATURES = 1 << 13
+FEATURES = 1 << 13  # 16-bit numbers, which sort fastest
 ROUNDS = 2
 BATCH = 4096
 SMOOTHING = 0.1
@@ -122,7 +122,7 @@ def features(word: np.ndarray, starts: np.ndarray) -> np.ndarray:
     two = np.concatenate([[END], one[:-1]])[:len(word)]
     two[starts[:-1]] = END
     kinds = [mix(one), mix(one * np.uint64(3) + two), mix(two + np.uint64(7))]
-    return np.stack([(x % np.uint64(FEATURES)).astype(np.int32) for x in kinds], 1)
+    return np.stack([(x % np.uint64(FEATURES)).astype(np.int16) for x in kinds], 1)
 
 
 def log_softmax(weights: np.ndarray, seen: np.ndarray) -> np.ndarray:
