@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pieces whose ids a worker process remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class ByteLevel:
@@ -32,6 +32,7 @@ class ByteLevel:
     # A space that may lie within a token, and the spaces where texts are cut.
     unsafe = r"(^|[^!-~\p{L}\p{N}]) "
     cut = re.compile(r"(?<=[!-~\w]) ")
+    line = re.compile(r"(?<=[!-~\w])(\n)(?=[!-~\w])")  # a line break that is a token
     lead = " "  # what a piece other than the first starts with
 
     def __init__(self, tokenizer):
@@ -45,7 +46,7 @@ class WholeTexts(ByteLevel):
     """Any other tokenizer of the tokenizers library: texts are not cut."""
 
     unsafe = ""
-    cut = re.compile(r"(?!)")
+    cut = line = re.compile(r"(?!)")
 
 
 class Pieces:
@@ -54,6 +55,7 @@ class Pieces:
 
     unsafe = "(^|[ ▁]) | $"
     cut = re.compile("(?<=[^ ▁]) (?!$)")
+    line = WholeTexts.line
     lead = ""  # the model puts the space there itself
 
     def __init__(self, model):
@@ -107,7 +109,10 @@ def coded_pieces(path: str, texts: pa.Array, end: int | None) -> tuple[np.ndarra
     if len(known) > REMEMBERED:
         known.clear()
     if new := [x for x in vocab if x not in known]:
+        lines = {x: encoder.line.split(x) for x in new if "\n" in x}
+        new = list({x for x in new if x not in lines} | {y for x in lines.values() for y in x if y not in known})
         known.update(zip(new, (array("I", x).tobytes() for x in encoder.ids(new))))
+        known.update({x: b"".join([known[y] for y in parts]) for x, parts in lines.items()})
     table = [known[x] for x in vocab]
     if end is not None:
         codes = np.insert(codes, stops, len(table))
