@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pieces whose ids a worker process remembers.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 
 class ByteLevel:
@@ -106,8 +106,10 @@ def coded_pieces(path: str, texts: pa.Array, end: int | None) -> tuple[np.ndarra
         heads, codes[first] = np.unique(codes[first], return_inverse=True)
         codes[first] += len(vocab)
         vocab = [encoder.lead + x for x in vocab] + [vocab[i] for i in heads]
-    if len(known) > REMEMBERED:
+    if len(known) > REMEMBERED:  # go on with those that were just used
+        used = {x: known[x] for x in vocab if x in known}
         known.clear()
+        known.update(used)
     if new := [x for x in vocab if x not in known]:
         lines = {x: encoder.line.split(x) for x in new if "\n" in x}
         new = list({x for x in new if x not in lines} | {y for x in lines.values() for y in x if y not in known})
