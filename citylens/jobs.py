@@ -74,9 +74,11 @@ def clean_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_population(spark: SparkSession, root: str) -> DataFrame:
-    """Population by zip code, the later of repeated zips winning."""
-    paths = FeedPaths.in_folder(root)
-    return C.load_population(read_lines(spark, paths.population, with_order=True))
+    """Population by zip code, the later of repeated zips winning; writes the quarantine."""
+    lines = read_lines(spark, FeedPaths.in_folder(root).population, with_order=True)
+    write_table(C.rejected_rows(C.classify_population(lines)),
+                f"{run_folder(spark, 'clean', root)}/population_rejects")
+    return C.load_population(lines)
 
 
 def _rejects(spark: SparkSession, root: str, feed: str) -> DataFrame:

@@ -37,15 +37,20 @@ def _broadcast_if_bounded(df: DataFrame, rows: int) -> DataFrame:
 
 def zip_response(status: Column, zipcode: Column, price: Column, crime: Column,
                  subway: Column, education: Column) -> Column:
-    """The JSON answer to a zip lookup; measures appear only for status 200."""
-    return F.to_json(F.struct(
+    """The JSON answer to a zip lookup; measures appear only for status 200.
+
+    JSON leaves out null members, so a request without a zip gets its null
+    ``zipcode`` from a struct of its own.
+    """
+    no_zip = F.to_json(F.struct(status.alias("status"), zipcode.alias("zipcode")), {"ignoreNullFields": "false"})
+    return F.when(zipcode.isNull(), no_zip).otherwise(F.to_json(F.struct(
         status.alias("status"),
         zipcode.alias("zipcode"),
         price.alias("averagePropertyPrice"),
         crime.alias("crimeScore"),
         subway.alias("subwayScore"),
         education.alias("educationScore"),
-    ))
+    )))
 
 
 def zip_matches(zip_report: DataFrame) -> DataFrame:

@@ -59,8 +59,10 @@ def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
     The same job over the same inputs always maps to the same folder, so a
     rerun replaces earlier output and a restarted stream finds its checkpoint.
+    A URI is taken as it is; a local path is made absolute first.
     """
-    digest = hashlib.sha1("\n".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
+    paths = (p if "://" in p or p.startswith("file:") else os.path.abspath(p) for p in inputs)
+    digest = hashlib.sha1("\n".join(paths).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/citylens/{job}-{digest}"
 
 

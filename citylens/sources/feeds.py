@@ -36,37 +36,6 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-# Input bytes per task when a small scan is spread over more tasks.
-SPREAD_BYTES_PER_TASK = 512 * 1024
-
-
-def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than cores.
-
-    Splitting and validating lines is CPU-bound, and a feed stored in a single
-    Parquet row group scans as one task. Such a scan is redistributed over
-    about one task per 512 KB of input, at most one per core. Large feeds
-    scan as more splits than there are cores and are returned untouched, so
-    no shuffle is added where the data is big; tiny feeds stay in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts >= cores:
-        return df
-    wanted = min(cores, -(-_input_bytes(df) // SPREAD_BYTES_PER_TASK))
-    return df.repartition(wanted) if wanted > parts else df
-
-
 def read_lines(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Read a raw feed as ``(line)``.
 
@@ -78,19 +47,19 @@ def read_lines(spark: SparkSession, path: str, with_order: bool = False) -> Data
         # The schema is known: passing it skips reading file footers to infer it.
         df = spark.read.schema(LINE_SCHEMA).parquet(path)
         if not with_order:
-            return spread(df.select("line"))
+            return df.select("line")
         order = F.struct(F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.row_index").alias("row"))
-        return spread(df.select("line", order.alias("line_order")))
+        return df.select("line", order.alias("line_order"))
     df = spark.read.text(path).withColumnRenamed("value", "line")
     if not with_order:
-        return spread(df)
+        return df
     # Text files are split at byte offsets; the offset of the split and the
     # row's increasing id within it keep the file order.
     order = F.struct(F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("row"),
                      F.monotonically_increasing_id().alias("seq"))
-    return spread(df.select("line", order.alias("line_order")))
+    return df.select("line", order.alias("line_order"))
 
 
 def read_zip_requests(spark: SparkSession, path: str) -> DataFrame:
