@@ -3,23 +3,22 @@
 Spark plans a distance predicate as a nested loop. Here it becomes an
 equi-join on grid cells: every point maps to the cell of its unit vector,
 with cells just wider than the chord of the search radius, so any two points
-within the radius lie in the same or an adjacent cell. One side probes the
-27 cells around it, the join runs on the cell key, and the exact haversine
-distance then keeps the pairs within the radius (boundary included). Each
-pair meets in exactly one cell, so nothing needs de-duplication.
-
-Targets (block centroids, report rows) are bounded by the size of the city.
-When their count is within ``BROADCAST_ROW_LIMIT`` they are broadcast keyed
-by their own cell and the points probe the 27 neighbours, so the large point
-side is never shuffled. Beyond the limit the targets are replicated into
-their neighbour cells instead and both sides are shuffled on the cell key.
+within the radius lie in the same or an adjacent cell. Targets (block
+centroids, report rows) are bounded by the size of the city, points are not.
+So each target is copied into the 27 cells around it, and each point looks
+once into its own cell, where the exact haversine distance decides (boundary
+included). A pair meets in one cell only.
+
+The copied targets are broadcast when they are within ``BROADCAST_ROW_LIMIT``
+rows, and the points then stay where they are. Beyond that the same join is
+left to Spark, with the same rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.geo import (
@@ -34,6 +33,24 @@ from citylens.functions.geo import (
 )
 from citylens.session import BROADCAST_ROW_LIMIT, materialize
 
+CELLS_IN_REACH = 27  # a cell and its neighbours
+
+
+def _around(targets: DataFrame, radius_km: float, earth_radius_km: float) -> tuple[DataFrame, Column]:
+    """``targets`` copied into all cells within reach (``_cell``), and the
+    cell of a point, an expression over ``lat`` and ``lon``."""
+    size = grid_cell_size(radius_km, earth_radius_km)
+    cell, around = ((packed_cell_of, packed_neighbour_cells) if packs_cells(size) else (cell_of, neighbour_cells))
+    home = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), cell(F.col("lat"), F.col("lon"), size))
+    # The home cell has a column of its own: inline, each of the 27 cells would repeat its trigonometry.
+    copies = (targets.withColumn("_home", home).where(F.col("_home").isNotNull())
+              .withColumn("_cell", F.explode(around(F.col("_home")))).drop("_home"))
+    return copies, home
+
+
+def _sized(copies: DataFrame, target_rows: int) -> DataFrame:
+    return F.broadcast(copies) if target_rows * CELLS_IN_REACH <= BROADCAST_ROW_LIMIT else copies
+
 
 def radius_join(points: DataFrame, targets: DataFrame, radius_km: float, *,
                 target_key: str = "block_id", target_rows: int | None = None,
@@ -44,90 +61,62 @@ def radius_join(points: DataFrame, targets: DataFrame, radius_km: float, *,
     ``target_key``, ``lat`` and ``lon``. The result has all point columns,
     ``target_key``, ``t_lat``, ``t_lon`` and ``distance_km``.
 
-    With ``how="left"`` every point is kept once with NULL target columns
-    when no target lies within the radius (points with NULL coordinates
-    included); a point with matches appears once per match.
+    With ``how="left"`` a point without a target in range (one with NULL
+    coordinates included) has one row, with NULL target columns.
 
-    ``target_rows`` is the number of targets if known; it decides between a
-    broadcast and a shuffled join and is counted when not given.
+    ``target_rows`` is the number of targets if known; it decides whether they
+    are broadcast and is counted when not given.
     """
-    size = grid_cell_size(radius_km, earth_radius_km)
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     if target_rows is None:
         target_rows = targets.count()
-    if packs_cells(size):
-        cell, around = packed_cell_of, packed_neighbour_cells
-    else:
-        cell, around = cell_of, neighbour_cells
-    t = targets.select(
-        F.col(target_key),
-        F.col("lat").alias("t_lat"),
-        F.col("lon").alias("t_lon"),
-        F.cos(F.radians("lat")).alias("_t_cos"),
-        cell(F.col("lat"), F.col("lon"), size).alias("_cell"),
-    )
-    valid = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    # Each point's own cell and cos φ are computed once, in their own
-    # columns, before its neighbour cells are listed: built inline, every one
-    # of the 27 neighbours would repeat the trigonometry.
-    located = points.withColumns({
-        "_home": F.when(valid, cell(F.col("lat"), F.col("lon"), size)),
-        "_cos": F.cos(F.radians("lat")),
-    })
-    if target_rows <= BROADCAST_ROW_LIMIT:
-        probes = located.withColumn(
-            "_cell", F.explode_outer(F.when(F.col("_home").isNotNull(), around(F.col("_home")))))
-        joined = probes.join(F.broadcast(t), "_cell", "left" if how == "left" else "inner")
-    else:
-        t = t.withColumn("_cell", F.explode(around(F.col("_cell"))))
-        probes = located.withColumn("_cell", F.col("_home"))
-        joined = probes.join(t, "_cell", "left" if how == "left" else "inner")
+    copies, home = _around(targets.select(target_key, "lat", "lon"), radius_km, earth_radius_km)
+    t = copies.select(target_key, F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
+                      F.cos(F.radians("lat")).alias("_t_cos"), "_cell")
+    located = points.withColumns({"_home": home, "_cos": F.cos(F.radians("lat"))})
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"), earth_radius_km,
                             cos1=F.col("_cos"), cos2=F.col("_t_cos"))
-    joined = joined.withColumn("distance_km", distance).drop("_cell", "_home", "_cos", "_t_cos")
-    if how == "inner":
-        return joined.where(F.col("distance_km") <= radius_km)
-    if how != "left":
-        raise ValueError(f"unsupported join type {how!r}")
-    # Keep a row per point even when none of its candidates is in range: the
-    # candidates out of range are blanked, and the per-point minimum of the
-    # ordering picks the in-range matches downstream.
-    in_range = F.col("distance_km") <= radius_km
-    return joined.withColumns({
-        target_key: F.when(in_range, F.col(target_key)),
-        "t_lat": F.when(in_range, F.col("t_lat")),
-        "t_lon": F.when(in_range, F.col("t_lon")),
-        "distance_km": F.when(in_range, F.col("distance_km")),
-    })
-
-
-def nearest_within(probes: DataFrame, targets: DataFrame, radius_km: float, *, probe_key: str,
+    near = (F.col("_home") == F.col("_cell")) & (distance <= radius_km)
+    return (located.join(_sized(t, target_rows), near, how)
+            .withColumn("distance_km", distance).drop("_cell", "_home", "_cos", "_t_cos"))
+
+
+def nearest_within(probes: DataFrame, targets: DataFrame, radius_km: float, *,
                    target_key: str = "block_id", target_rows: int | None = None,
                    earth_radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """For every probe, the nearest target within ``radius_km``.
 
-    ``probes`` needs ``probe_key``, ``lat`` and ``lon`` (NULL coordinates
-    allowed); the result has one row per probe row: all probe columns,
-    ``target_key`` and ``distance_km``, both NULL when no target is in range.
-    Ties go to the smallest ``target_key``.
+    ``probes`` needs ``lat`` and ``lon`` (NULL coordinates allowed); the result
+    has one row per probe row: all probe columns, ``target_key`` and
+    ``distance_km``, both NULL when no target is in range. Ties go to the
+    smallest ``target_key``.
 
-    The candidate pairs are reduced per probe with ``min_by``, which combines
-    on the map side; only one row per probe and map task is shuffled.
+    Each cell holds the list of targets in its reach, so a probe finds its
+    answer in one row and nothing is grouped by probe. Targets at one location
+    count once, by their smallest key, which wins the tie anyway.
     """
-    cols = probes.columns
-    pairs = radius_join(probes, targets, radius_km, target_key=target_key,
-                        target_rows=target_rows, how="left", earth_radius_km=earth_radius_km)
-    order = F.when(F.col(target_key).isNotNull(), F.struct("distance_km", target_key))
-    best = F.min_by(F.struct(target_key, "distance_km"), order)
-    others = [c for c in cols if c != probe_key]
-    reduced = pairs.groupBy(probe_key).agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in others],
-        best.alias("_best"),
-    )
-    return reduced.select(*cols, F.col("_best")[target_key].alias(target_key),
-                          F.col("_best")["distance_km"].alias("distance_km"))
-
-
-def nearest_anywhere(probes: DataFrame, targets: DataFrame, *, probe_key: str,
+    if target_rows is None:
+        target_rows = targets.count()
+    places = targets.groupBy("lat", "lon").agg(F.min(target_key).alias(target_key))
+    copies, home = _around(places, radius_km, earth_radius_km)
+    lists = copies.groupBy("_cell").agg(F.collect_list(F.struct(
+        "lat", "lon", F.cos(F.radians("lat")).alias("cos"), target_key)).alias("_near"))
+    located = probes.withColumns({"_home": home, "_cos": F.cos(F.radians("lat"))})
+
+    def measured(t: Column) -> Column:
+        distance = haversine_km(F.col("lat"), F.col("lon"), t["lat"], t["lon"], earth_radius_km,
+                                cos1=F.col("_cos"), cos2=t["cos"])
+        return F.struct(distance.alias("distance_km"), t[target_key].alias(target_key))
+
+    in_range = F.filter(F.transform("_near", measured), lambda x: x["distance_km"] <= radius_km)
+    return (located.join(_sized(lists, target_rows), F.col("_home") == F.col("_cell"), "left")
+            .withColumn("_best", F.array_min(in_range))
+            .select(*probes.columns, F.col("_best")[target_key].alias(target_key),
+                    F.col("_best")["distance_km"].alias("distance_km")))
+
+
+def nearest_anywhere(probes: DataFrame, targets: DataFrame, *,
                      target_key: str = "block_id", start_km: float = 1.5, growth: float = 4.0,
                      target_rows: int | None = None,
                      earth_radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
@@ -149,8 +138,7 @@ def nearest_anywhere(probes: DataFrame, targets: DataFrame, *, probe_key: str,
     answered = []
     radius = start_km
     while True:
-        near = materialize(nearest_within(remaining, targets, radius, probe_key=probe_key,
-                                          target_key=target_key, target_rows=target_rows,
+        near = materialize(nearest_within(remaining, targets, radius, target_key=target_key, target_rows=target_rows,
                                           earth_radius_km=earth_radius_km))
         answered.append(near.where(F.col(target_key).isNotNull()))
         missing = near.where(F.col(target_key).isNull())

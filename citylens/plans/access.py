@@ -61,7 +61,6 @@ def nearest_school_distance(blocks: DataFrame, schools: DataFrame) -> DataFrame:
     sites = (schools.select("lat", "lon").distinct()
              .select(F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")).alias("site"),
                      "lat", "lon"))
-    near = nearest_anywhere(blocks.select("block_id", "lat", "lon"), sites, probe_key="block_id",
-                            target_key="site")
+    near = nearest_anywhere(blocks.select("block_id", "lat", "lon"), sites, target_key="site")
     return (blocks.select("block_id", "lots").join(near.select("block_id", "distance_km"), "block_id", "left")
             .select("block_id", "lots", F.col("distance_km").alias("nearest_school_km")))

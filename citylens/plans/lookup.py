@@ -108,7 +108,7 @@ def nearest_blocks(requests: DataFrame, targets: DataFrame, radius_km: float = S
     in range."""
     probes = parse_location(requests)
     near = nearest_within(probes, targets.select("block_id", "lat", "lon"), radius_km,
-                          probe_key="request_id", target_rows=target_rows)
+                          target_rows=target_rows)
     return near.select("request_id", "block_id", "distance_km")
 
 

@@ -72,8 +72,7 @@ def proximity_sums(points: DataFrame, blocks: DataFrame, radius_km: float = SEAR
     """
     located = points.groupBy(*by, "lat", "lon").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("weight").alias("_w"))
-    # Distinct locations are few bytes but each fans out to 27 probes and
-    # many distance tests; keep the session's shuffle partitions rather than letting
+    # Distinct locations are few bytes but each meets many blocks; keep the session's shuffle partitions rather than letting
     # the small shuffle coalesce into a single task.
     located = located.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pairs = radius_join(located, blocks.select("block_id", "lat", "lon"), radius_km,

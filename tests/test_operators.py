@@ -105,13 +105,16 @@ def test_radius_join_equals_brute_force(spark, monkeypatch, broadcast):
     assert got == want and len(want) > 100
 
 
-def test_radius_join_left_keeps_every_point(spark):
-    pdf = spark.createDataFrame([(1, 40.7, -74.0), (2, None, None), (3, 10.0, 10.0)],
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_radius_join_left_has_one_row_per_match_or_one_without(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(radius_module, "BROADCAST_ROW_LIMIT", 0)
+    pdf = spark.createDataFrame([(1, 40.7, -74.0), (2, None, None), (3, 10.0, 10.0), (4, 40.7, -74.018)],
                                 "pid int, lat double, lon double")
-    bdf = spark.createDataFrame([("b", 40.7001, -74.0)], "block_id string, lat double, lon double")
+    bdf = spark.createDataFrame([("b", 40.7001, -74.0), ("c", 40.701, -74.0)], "block_id string, lat double, lon double")
     rows = radius_join(pdf, bdf, 1.5, how="left").collect()
-    hits = {r.pid: r.block_id for r in rows if r.block_id is not None}
-    assert hits == {1: "b"} and {r.pid for r in rows} == {1, 2, 3}
+    assert sorted((r.pid, r.block_id or "") for r in rows) == [(1, "b"), (1, "c"), (2, ""), (3, ""), (4, "")]
+    assert all((r.block_id is None) == (r.distance_km is None) == (r.t_lat is None) for r in rows)
 
 
 FENCE_CASES = [
@@ -205,5 +208,5 @@ def test_nearest_within_keeps_every_probe(spark, monkeypatch, broadcast):
                                    "pid int, lat double, lon double")
     targets = spark.createDataFrame([("a", 40.7001, -74.0), ("b", 40.7001, -74.0), ("c", 40.71, -74.0)],
                                     "block_id string, lat double, lon double")
-    got = {r.pid: r.block_id for r in nearest_within(probes, targets, 1.5, probe_key="pid").collect()}
+    got = {r.pid: r.block_id for r in nearest_within(probes, targets, 1.5).collect()}
     assert got == {1: "a", 2: None, 3: None, 4: "a"}
