@@ -53,19 +53,20 @@ def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def document_sets(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, node (a hash of the set, null if it is empty), size and grams
-    (sorted hashes, 8 bytes each) of every document."""
+    """doc_id, text_key (a hash of the text), node (a hash of the set, null if
+    it is empty), size and grams (sorted hashes, 8 bytes each) of every row."""
     def sets(batches):
         for batch in slices(batches):
             found = list(gram_sets(batch.column("text"), n))
             size = np.array([len(x) for x in found])
             node = [int(np.bitwise_xor.reduce(mix(x + np.uint64(len(x)))).view(np.int64)) if len(x) else None for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
-                 pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "node", "size", "grams"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
+                 pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "text_key", "node", "size", "grams"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, node long, size long, grams binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        sets, f"doc_id {kind}, text_key long, node long, size long, grams binary")
 
 
 def frequent_grams(sets: DataFrame) -> np.ndarray:
@@ -217,6 +218,15 @@ def fragments(grams: DataFrame) -> DataFrame:
     return grams.mapInArrow(cut, "node long, part long, grams binary")
 
 
+def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Every row of ``docs`` by doc_id, text_key (a hash of its text), size of
+    its set and component (null for an empty set); written to a table."""
+    sets = shared_table(document_sets(docs, n), "gram-sets")
+    found = connected_components(similar_nodes(sets, percent))
+    rows = sets.select("doc_id", "text_key", "size", "node").join(found, "node", "left")
+    return shared_table(rows.withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents (doc_id, text) linked by similar n-gram sets.
 
@@ -226,11 +236,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     smallest doc_id that links lead to. A null or empty text has an empty set
     and is linked with nothing.
     """
-    sets = shared_table(document_sets(docs, n), "gram-sets")
-    found = connected_components(similar_nodes(sets, percent))
-    rows = (sets.select("doc_id", "size", "node").join(found, "node", "left")
-            .withColumn("component", F.coalesce("component", "node")))
-    rows = shared_table(rows, "grouped")
+    rows = grouped(docs, n, percent)
     first = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))
     return rows.join(first, "component", "left").select(
         "doc_id", F.col("size").alias("n_grams"), F.coalesce("first", "doc_id").alias("component_id"))
@@ -238,7 +244,23 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
 def keep_one(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of ``near_duplicates``, unchanged: that with the
-    smallest doc_id. Rows that repeat a doc_id are kept or dropped together."""
-    groups = near_duplicates(docs, n, percent)
-    extra = shared_table(groups.where("doc_id != component_id").select("doc_id").distinct(), "extra-copies")
-    return docs.join(extra, "doc_id", "left_anti")
+    smallest doc_id, null last.
+
+    Rows that share a doc_id but not a text are documents of their own. Of
+    rows that repeat both, one stays. Rows without words all stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    rows = (grouped(docs, n, percent).where("component IS NOT NULL").groupBy("component", "doc_id", "text_key")
+            .agg(F.count("*").alias("copies")).withColumn("key", key))
+    first = rows.groupBy("component").agg(F.min("key").alias("first"))
+    # Few of the rows that stay are repeated; only those are compared again.
+    marked = shared_table(rows.join(first, "component").withColumn("extra", F.col("key") != F.col("first"))
+                          .where("extra OR copies > 1")
+                          .selectExpr("doc_id marked_id", "text_key", "extra"), "extra-copies")
+
+    def same(marks: DataFrame):
+        return docs["doc_id"].eqNullSafe(marks["marked_id"]) & (F.xxhash64(docs["text"]) == marks["text_key"])
+
+    repeated = marked.where("NOT extra")
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same(marked), "left_anti").unionByName(once)

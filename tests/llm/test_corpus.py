@@ -144,6 +144,14 @@ def test_jaccard_groups_equal_brute_force(spark, monkeypatch, crowd):
     assert {r.doc_id for r in keep_one(documents(spark, rows), 3, 90).collect()} == set(group)
 
 
+def test_keep_one_tells_documents_with_one_id_apart(spark):
+    a, b = "a b c d e f g h", "one two three four five six"
+    rows = [(1, a), (1, a), (2, b), (2, a), (3, b), (4, None), (4, None), (None, b), (None, "x y z u v w")]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, a), (2, b), (4, None), (4, None), (None, "x y z u v w")], key=str)
+
+
 def test_language_model(spark):
     rnd = random.Random(9)
     # Made-up text in which every word sets the next.
