@@ -221,7 +221,7 @@ def fragments(grams: DataFrame) -> DataFrame:
 def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Every row of ``docs`` by doc_id, text_key (a hash of its text), size of
     its set and component (null for an empty set); written to a table."""
-    sets = shared_table(document_sets(docs, n), "gram-sets")
+    sets = document_sets(docs, n)  # made anew for each use: hashing costs less than storing 8 bytes a gram
     found = connected_components(similar_nodes(sets, percent))
     rows = sets.select("doc_id", "text_key", "size", "node").join(found, "node", "left")
     return shared_table(rows.withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
