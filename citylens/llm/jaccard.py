@@ -52,6 +52,11 @@ def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def node_of(grams: np.ndarray) -> int | None:
+    """A hash of a set; null if it is empty."""
+    return int(np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))).view(np.int64)) if len(grams) else None
+
+
 def document_sets(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, text_key (a hash of the text), node (a hash of the set, null if
     it is empty), size and grams (sorted hashes, 8 bytes each) of every row."""
@@ -59,7 +64,7 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
         for batch in slices(batches):
             found = list(gram_sets(batch.column("text"), n))
             size = np.array([len(x) for x in found])
-            node = [int(np.bitwise_xor.reduce(mix(x + np.uint64(len(x)))).view(np.int64)) if len(x) else None for x in found]
+            node = [node_of(x) for x in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
                  pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "text_key", "node", "size", "grams"])
@@ -69,6 +74,16 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
         sets, f"doc_id {kind}, text_key long, node long, size long, grams binary")
 
 
+def node_texts(docs: DataFrame, n: int) -> DataFrame:
+    """The node and the text of every row."""
+    def keyed(batches):
+        for batch in slices(batches):
+            node = [node_of(x) for x in gram_sets(batch.column("text"), n)]
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), batch.column("text")], ["node", "text"])
+
+    return docs.select("text").mapInArrow(keyed, "node long, text string")
+
+
 def frequent_grams(sets: DataFrame) -> np.ndarray:
     """Grams that stand in several documents of one slice, the most frequent
     first to be kept. They only set the order, which any gram may have."""
@@ -149,9 +164,10 @@ def block_links(percent: int):
     return link
 
 
-def similar_nodes(sets: DataFrame, percent: int) -> DataFrame:
+def similar_nodes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all nodes with a Jaccard similarity of at
     least ``percent``."""
+    sets = document_sets(docs, n)  # made anew for each use: hashing costs less than storing 8 bytes a gram
     first = shared_table(first_grams(sets, frequent_grams(sets), percent), "first-grams")
     lists = first.groupBy("gram").agg(F.count("*").alias("nodes"), F.sum("size").alias("total"),
                                       F.bit_xor(F.xxhash64("node")).alias("same")).where("nodes > 1")
@@ -175,8 +191,10 @@ def similar_nodes(sets: DataFrame, percent: int) -> DataFrame:
     crowd = shared_table(crowd, "crowds")
 
     wanted = shared_table(pairs.select("node").union(pairs.select("other")).union(crowd.select("node")).distinct(), "wanted")
-    grams = shared_table(sets.select("node", "grams").join(wanted, "node").groupBy("node").agg(F.first("grams").alias("grams")),
-                         "wanted-sets")
+    # Texts are shuffled and stored, as they compress and hashes do not; any text of a node gives its set.
+    texts = shared_table(node_texts(docs, n).join(wanted, "node").groupBy("node").agg(F.first("text").alias("text")),
+                         "wanted-texts")
+    grams = document_sets(texts.withColumnRenamed("node", "doc_id"), n).select("node", "grams")
     links = (crowd.join(grams, "node").groupBy("gram", "i", "j")
              .applyInArrow(block_links(percent), "a long, b long"))
 
@@ -221,9 +239,8 @@ def fragments(grams: DataFrame) -> DataFrame:
 def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Every row of ``docs`` by doc_id, text_key (a hash of its text), size of
     its set and component (null for an empty set); written to a table."""
-    sets = document_sets(docs, n)  # made anew for each use: hashing costs less than storing 8 bytes a gram
-    found = connected_components(similar_nodes(sets, percent))
-    rows = sets.select("doc_id", "text_key", "size", "node").join(found, "node", "left")
+    found = connected_components(similar_nodes(docs, n, percent))
+    rows = document_sets(docs, n).select("doc_id", "text_key", "size", "node").join(found, "node", "left")
     return shared_table(rows.withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
 
 
