@@ -2,6 +2,7 @@
 
     python -m citylens full-run EXPORTS OUT        clean, profile, score, report into OUT
     python -m citylens resume OUT                  rebuild both reports from OUT/cleaned
+    python -m citylens answer OUT REQUESTS ANSWERS answer both request logs from the reports in OUT
     python -m citylens job NAME EXPORTS OUT        run one job, write its result to OUT
 
 Under ``spark-submit`` the session comes from the submit options; OUT should
@@ -25,6 +26,10 @@ def main(argv: list[str] | None = None) -> int:
     full.add_argument("out")
     resume = sub.add_parser("resume", help="rebuild the reports from written cleaned tables")
     resume.add_argument("out")
+    answer = sub.add_parser("answer", help="answer request logs from written reports")
+    answer.add_argument("out")
+    answer.add_argument("requests")
+    answer.add_argument("answers")
     one = sub.add_parser("job", help="run one job and write its result as Parquet")
     one.add_argument("name")
     one.add_argument("exports")
@@ -41,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.full_run(spark, FeedPaths.in_folder(args.exports), args.out)
     elif args.command == "resume":
         pipeline.resume_scoring(spark, args.out)
+    elif args.command == "answer":
+        write_table(pipeline.answer_from_reports(spark, args.out, FeedPaths.in_folder(args.requests)), args.answers)
     else:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_") or not callable(job):

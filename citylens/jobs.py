@@ -81,6 +81,11 @@ def load_population(spark: SparkSession, root: str) -> DataFrame:
     return C.load_population(lines)
 
 
+def current_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per complaint number: the last one the cleaner keeps."""
+    return C.current_incidents(read_lines(spark, FeedPaths.in_folder(root).complaints, with_order=True))
+
+
 def _rejects(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return City.from_folder(spark, root).classified(feed).where("outcome = 'rejected'").select("line", "reason")
 
@@ -226,6 +231,12 @@ def valuation_year_prices(spark: SparkSession, root: str) -> DataFrame:
     return P.year_block_prices(all_years)
 
 
+def complete_block_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every block with its own price or that of its surroundings."""
+    city = City.from_folder(spark, root)
+    return P.complete_block_prices(city.blocks, city.prices)
+
+
 def unpriced_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Blocks with lots but no price, and why."""
     city = City.from_folder(spark, root)
@@ -320,6 +331,21 @@ def nearest_block(spark: SparkSession, root: str) -> DataFrame:
     return L.nearest_blocks(requests, city.blocks, target_rows=city.block_rows)
 
 
+def lookup_written_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write both reports with ``full_run``, then answer both request logs from them."""
+    full_run(spark, root)
+    paths = FeedPaths.in_folder(root)
+    return PL.answer_from_reports(spark, run_folder(spark, "full_run", root), paths)
+
+
+def zip_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and users per zip code and month over both request logs."""
+    city = City.from_folder(spark, root)
+    return L.zip_interest(read_zip_requests(spark, city.paths.zip_requests),
+                          read_location_requests(spark, city.paths.location_requests),
+                          city.blocks, city.zips, city.block_rows)
+
+
 # Profiles and quality -----------------------------------------------------
 
 def _profile_job(spark: SparkSession, root: str, feed: str) -> DataFrame:

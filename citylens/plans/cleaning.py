@@ -123,9 +123,10 @@ def report_year(report_date: Column) -> Column:
     return F.when(is_integer(text), text.try_cast("int"))
 
 
-def classify_incidents(lines: DataFrame) -> DataFrame:
-    """Classify police complaint lines (35 fields; header ``CMPLNT_NUM``)."""
-    p = _fields(lines, [0, 6, 8, 12, 13, 21, 22, 23, 24, 25, 27, 28])
+def classify_incidents(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Classify police complaint lines (35 fields; header ``CMPLNT_NUM``).
+    Columns of ``lines`` named in ``keep`` stay."""
+    p = _fields(lines, [0, 6, 8, 12, 13, 21, 22, 23, 24, 25, 27, 28], keep)
     c = F.col
     typed = {"lat_v": to_double(c("f27")), "lon_v": to_double(c("f28")), "year_v": report_year(c("f6"))}
     steps = [
@@ -150,7 +151,18 @@ def classify_incidents(lines: DataFrame) -> DataFrame:
         "suspect_race": fill_blank(c("f24")),
         "suspect_sex": fill_blank(c("f25")),
     }
-    return _classified(p, typed, steps, outputs)
+    return _classified(p, typed, steps, outputs, keep)
+
+
+def current_incidents(lines: DataFrame) -> DataFrame:
+    """The last kept row of each complaint number, in the order of the feed.
+
+    ``lines`` needs ``line_order``. All columns come from one line; a later
+    line that is rejected or filtered replaces nothing.
+    """
+    kept = kept_rows(classify_incidents(lines, ("line_order",)), [*INCIDENT_COLUMNS, "line_order"])
+    return (kept.groupBy("complaint_id").agg(F.max_by(F.struct(*INCIDENT_COLUMNS[1:]), "line_order").alias("_last"))
+            .select("complaint_id", "_last.*"))
 
 
 _WKT_POINT = r"^POINT \((" + NUMBER_PATTERN + r") (" + NUMBER_PATTERN + r")\)$"

@@ -61,6 +61,52 @@ def zip_matches(zip_report: DataFrame) -> DataFrame:
     )
 
 
+def written_report_answers(zip_requests: DataFrame, location_requests: DataFrame, zip_report: DataFrame,
+                           block_report: DataFrame, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """Answer both request logs from the two reports alone.
+
+    Columns: ``source`` (``zip`` or ``location``), ``request_id``, ``status``,
+    ``place`` (the matched zip code, or the nearest reported block within the
+    radius) and the four measures. Status 400 has no place and no measures.
+    """
+    measures = ["avg_price", "crime_score", "subway_score", "education_score"]
+    # One row per zip code ignoring case, if only one row of the report has it.
+    places = zip_report.groupBy(F.lower("zipcode").alias("_place")).agg(
+        F.count(F.lit(1)).alias("_matches"), F.first(F.struct(F.col("zipcode").alias("place"), *measures)).alias("_m")
+    ).where("_matches = 1").select("_place", "_m.*")
+    by_zip = zip_requests.select(F.lit("zip").alias("source"), "request_id", F.lower("zipcode").alias("_key"))
+    by_location = nearest_blocks(location_requests, block_report, radius_km).select(
+        F.lit("location").alias("source"), "request_id", F.col("block_id").alias("_key"))
+    blocks = block_report.select(F.col("block_id").alias("_place"), F.col("block_id").alias("place"), *measures)
+    answered = (by_zip.join(places, F.col("_key") == F.col("_place"), "left")
+                .unionByName(by_location.join(blocks, F.col("_key") == F.col("_place"), "left")))
+    return answered.select("source", "request_id",
+                           F.when(F.col("place").isNull(), BAD_REQUEST).otherwise(OK).alias("status"), "place", *measures)
+
+
+def zip_interest(zip_requests: DataFrame, location_requests: DataFrame, blocks: DataFrame, zips: DataFrame,
+                 block_rows: int | None = None) -> DataFrame:
+    """Lookups and users per zip code and month, over both request logs.
+
+    A zip request is about the zip codes equal to its own, ignoring case and
+    outer spaces; a location request is about all zip codes of its nearest
+    block. Others count nowhere. Months follow the stored time, whatever the
+    session's time zone.
+    """
+    stored = F.to_utc_timestamp("requested_at", F.current_timezone())
+    month = F.date_format(stored, "yyyy-MM").alias("month")
+    known = zips.select("zipcode").distinct().withColumn("_key", F.lower("zipcode"))
+    typed = zip_requests.select(F.lower(F.trim("zipcode")).alias("_key"), month, "user_id")
+    # The month and user of a request travel with its id.
+    whole = location_requests.withColumn("request_id", F.struct(month, "user_id"))
+    placed = nearest_blocks(whole, blocks, target_rows=block_rows).select("block_id", "request_id.*")
+    about = (typed.join(known, "_key").select("zipcode", "month", "user_id", F.lit(1).alias("by_zip"))
+             .unionByName(placed.join(zips, "block_id").select("zipcode", "month", "user_id", F.lit(0).alias("by_zip"))))
+    return about.groupBy("zipcode", "month").agg(
+        F.sum("by_zip").alias("zip_lookups"), F.sum(1 - F.col("by_zip")).alias("location_lookups"),
+        F.count_distinct("user_id").alias("users"))
+
+
 def lookup_zip(requests: DataFrame, matches: DataFrame, match_rows: int | None = None) -> DataFrame:
     """Answer zip lookups from ``zip_matches`` of a zip report.
 

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylens.functions.geo import SEARCH_RADIUS_KM
 from citylens.plans import cleaning as C
+from citylens.plans import lookup as L
 from citylens.plans import profiles as PR
 from citylens.plans import reports as R
 from citylens.plans.city import City
 from citylens.session import materialize
-from citylens.sources.feeds import FeedPaths, read_lines
+from citylens.sources.feeds import FeedPaths, read_lines, read_location_requests, read_zip_requests
 from citylens.sources.sinks import write_profile, write_sorted_table, write_table
 
 
@@ -96,3 +97,12 @@ def resume_scoring(spark: SparkSession, out: str, radius_km: float = SEARCH_RADI
     """
     score_and_report(spark, out, radius_km)
     return spark.read.parquet(f"{out}/processed/block_report")
+
+
+def answer_from_reports(spark: SparkSession, out: str, requests: FeedPaths) -> DataFrame:
+    """Answer both request logs from the reports an earlier run wrote to
+    ``out/processed``; no raw feed is read."""
+    return L.written_report_answers(read_zip_requests(spark, requests.zip_requests),
+                                    read_location_requests(spark, requests.location_requests),
+                                    spark.read.parquet(f"{out}/processed/zip_report"),
+                                    spark.read.parquet(f"{out}/processed/block_report"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylens.functions.geo import SEARCH_RADIUS_KM
 from citylens.operators.fenced import fenced_means
+from citylens.operators.radius import radius_join
 from citylens.plans.blocks import with_block_id
+from citylens.session import materialize
 
 
 def unit_prices(valuations: DataFrame) -> DataFrame:
@@ -79,3 +82,22 @@ def orphan_valuation_blocks(valuations: DataFrame, blocks: DataFrame) -> DataFra
     """Valuation block keys that no block with lots has, with their row counts."""
     counts = with_block_id(valuations).groupBy("block_id").agg(F.count(F.lit(1)).alias("valuations"))
     return counts.join(blocks.select("block_id"), "block_id", "left_anti")
+
+
+def complete_block_prices(blocks: DataFrame, prices: DataFrame, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """A price for every block: its own, or the mean of the priced blocks
+    within the radius.
+
+    Columns: ``block_id``, ``price``, ``basis`` (``own``, ``nearby`` or
+    ``none``) and ``neighbours``, the number of blocks averaged. Filled prices
+    feed no other block.
+    """
+    known = materialize(blocks.select("block_id", "lat", "lon").join(prices.select("block_id", "avg_price"), "block_id", "left"))
+    priced = known.where("avg_price IS NOT NULL")
+    near = radius_join(known.where("avg_price IS NULL").select("block_id", "lat", "lon"),
+                       priced.select(F.col("avg_price").alias("near_price"), "lat", "lon"), radius_km,
+                       target_key="near_price", how="left")
+    filled = near.groupBy("block_id").agg(F.avg("near_price").alias("price"), F.count("near_price").alias("neighbours"))
+    return (priced.select("block_id", F.col("avg_price").alias("price"), F.lit("own").alias("basis"),
+                          F.lit(0).cast("long").alias("neighbours"))
+            .unionByName(filled.withColumn("basis", F.when(F.col("neighbours") > 0, "nearby").otherwise("none"))))
