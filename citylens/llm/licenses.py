@@ -4,6 +4,10 @@ A license notice is aligned with a text by anchors: words that occur once in
 both. Of the anchors, the longest run in the same order is kept, and the gaps
 between them are aligned in the same way. The coverage is the share of the
 notice's words that found a place.
+
+Licenses often differ in a name or a version only. These telling words have a
+star in the notice: each must match, and those that stand side by side in the
+notice must do so in the text.
 """
 
 from __future__ import annotations
@@ -20,20 +24,21 @@ from citylens.llm.text import slices, split_words
 
 # Notices as they stand in headers and read-me files.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "Apache-2.0": "Licensed under the *Apache *License, *Version *2.0",
+    "MIT": "Released under the *MIT *License",
+    "GPL-3.0": "This work is licensed under the *GNU *General *Public *License, *version *3",
+    "CC-BY-NC-4.0": "Licensed under *CC *BY-NC *4.0",
+    "BSD": "*Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "MIT-permission": "*Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
 }
 PUNCTUATION = ".,;:!?()[]{}\"'*/#<>|-=_"
+VERSION = r"^v?([0-9]+)(\.0)?$"  # 2, 2.0, v2 and v2.0 are one version
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Lower-cased words without outer punctuation: codes, starts, vocabulary."""
     words = split_words(texts)
-    trimmed = pc.utf8_trim(words.vocab, PUNCTUATION).dictionary_encode()
+    trimmed = pc.replace_substring_regex(pc.utf8_trim(words.vocab, PUNCTUATION), VERSION, r"\1").dictionary_encode()
     codes = trimmed.indices.to_numpy(zero_copy_only=False)[words.codes] if len(words.codes) else words.codes
     return codes, words.starts, trimmed.dictionary.to_pylist()
 
@@ -84,31 +89,40 @@ def align(notice: list, text: list) -> list[tuple[int, int]]:
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = 0.8) -> DataFrame:
     """Notices that the documents (doc_id, text) hold, one row for each
-    document and notice with at least ``coverage``: doc_id, license, coverage,
-    and first_word and last_word, the place in the text (from 0).
+    document and notice with at least ``coverage`` and all telling words:
+    doc_id, license, coverage, and first_word and last_word, the place in the
+    text (from 0).
 
     Of several places, the one with the best coverage counts. Case, line breaks
     and outer punctuation do not matter. Null and empty texts hold nothing.
     """
-    names = list(notices)
-    wanted = [[w for w in (x.strip(PUNCTUATION) for x in notices[k].lower().split())] for k in names]
+    wanted = {}
+    for name, notice in notices.items():
+        codes, _, vocab = plain_words(pa.array([notice]))
+        wanted[name] = [vocab[k] for k in codes], [k for k, w in enumerate(notice.split()) if w[0] == "*"]
 
     def scan(batches):
         for batch in slices(batches):
             codes, starts, vocab = plain_words(batch.column("text"))
             number = {w: k for k, w in enumerate(vocab)}
-            rows, out = np.repeat(np.arange(batch.num_rows), np.diff(starts)), []
-            for name, words in zip(names, wanted):
+            rows, out, having = np.repeat(np.arange(batch.num_rows), np.diff(starts)), [], {}
+            for name, (words, telling) in wanted.items():
+                if any(words[k] not in number for k in telling):
+                    continue
                 # Words of the notice that each text has at all: the most that can match.
-                there = np.zeros(batch.num_rows)
+                there, whole = np.zeros(batch.num_rows), np.ones(batch.num_rows, bool)
                 for word, n in Counter(words).items():
                     if word in number:
-                        there[np.unique(rows[codes == number[word]])] += n
+                        if word not in having:
+                            having[word] = np.zeros(batch.num_rows, bool)
+                            having[word][rows[codes == number[word]]] = True
+                        there += n * having[word]
+                for k in telling:
+                    whole &= having[words[k]]
                 ours = [number.get(w, -1) for w in words]
-                for k in np.flatnonzero(there >= coverage * len(words)):
-                    text = codes[starts[k]:starts[k + 1]].tolist()
-                    found = best_alignment(ours, text)
-                    if len(found) >= coverage * len(words):
+                for k in np.flatnonzero(whole & (there >= coverage * len(words))):
+                    found = best_alignment(ours, codes[starts[k]:starts[k + 1]], telling, coverage)
+                    if found:
                         out.append((int(k), name, len(found) / len(words), found[0][1], found[-1][1]))
             at, name, share, first, last = zip(*out) if out else ([],) * 5
             yield pa.RecordBatch.from_arrays(
@@ -121,20 +135,31 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage:
         scan, f"doc_id {kind}, license string, coverage double, first_word long, last_word long")
 
 
-def best_alignment(notice: list[int], text: list[int]) -> list[tuple[int, int]]:
-    """The best alignment of a notice within ``text``.
+def best_alignment(notice: list[int], text: np.ndarray, telling: list[int], coverage: float) -> list[tuple[int, int]]:
+    """The best alignment of a notice within ``text`` that has ``coverage`` and
+    the telling words, or an empty list.
 
-    Words of the notice may be frequent in a long text and so be no anchors
-    there. The text is therefore also searched around each place of the
-    notice's rarest word.
+    A notice may have a few words more in the text, but is not spread over it.
+    So only the surroundings of some words are aligned: of the rarest telling
+    word, or without one of so many words that one of them has to match.
     """
-    count = Counter(text)
-    rare = min((w for w in notice if w in count), key=lambda w: (count[w], notice.index(w)))
-    place, reach, best = notice.index(rare), 2 * len(notice), align(notice, text)
-    for k in (k for k, w in enumerate(text) if w == rare):
-        if len(best) == len(notice) and best[-1][1] - best[0][1] < reach:
-            break
-        a = max(0, k - place - 2)
-        found = [(i, j + a) for i, j in align(notice, text[a:a + reach])]
-        best = max(best, found, key=lambda x: (len(x), -(x[-1][1] - x[0][1]) if x else 0))
+    size, spare = len(notice), 2 + len(notice) // 4
+    places = {w: np.flatnonzero(text == w) for w in set(notice)}
+    by_count = sorted(telling or range(size), key=lambda k: len(places[notice[k]]))
+    sure = by_count[:1] if telling else by_count[:int(size - coverage * size + 1e-9) + 1]
+    best: list[tuple[int, int]] = []
+    for k, i in sorted((int(k), i) for i in sure for k in places[notice[i]]):
+        # Both sides are aligned outwards from the word, so that near words match first.
+        before, after = text[max(0, k - i - spare):k][::-1].tolist(), text[k + 1:k + size - i + spare].tolist()
+        found = [*((i - 1 - x, k - 1 - y) for x, y in align(notice[:i][::-1], before)[::-1]), (i, k),
+                 *((i + 1 + x, k + 1 + y) for x, y in align(notice[i + 1:], after))]
+        while found[-1][1] - found[0][1] >= size + spare:
+            # A stray word at one end: the end with the wider gap goes.
+            found.pop(0 if found[1][1] - found[0][1] > found[-1][1] - found[-2][1] else -1)
+        at = dict(found)
+        if (len(found) >= coverage * size and all(k in at for k in telling)
+                and all(at[k + 1] == at[k] + 1 for k in telling if k + 1 in telling)):
+            best = max(best, found, key=lambda x: (len(x), x[0][1] - x[-1][1] if x else 0))
+            if len(best) == size == best[-1][1] - best[0][1] + 1:
+                break
     return best

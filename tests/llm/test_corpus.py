@@ -194,6 +194,18 @@ def test_license_scan(spark):
     assert (found[0, "Apache-2.0"].first_word, found[0, "Apache-2.0"].last_word, found[4, "MIT"].first_word) == (2, 8, 1000)
 
 
+def test_license_scan_tells_licenses_apart(spark):
+    # Made-up notices: another name or version, or the words of a notice far apart.
+    rows = ["Released under the BSD License", "Licensed under CC BY-SA 4.0",
+            "This work is licensed under the GNU General Public License, version 2",
+            "This work is licensed under the GNU Lesser General Public License, version 3",
+            "It was released " + "x " * 200 + "under the " + "y " * 200 + "MIT " + "z " * 200 + "license",
+            "This work is licensed under the GNU General\nPublic License, version 3.0."]
+    wrong = {"MIT", "CC-BY-NC-4.0", "GPL-3.0"}
+    found = {(r.doc_id, r.license) for r in scan_licenses(documents(spark, rows)).collect() if r.license in wrong}
+    assert found == {(5, "GPL-3.0")}
+
+
 def test_preferences(spark):
     # Made-up chat turns.
     a = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "user", "more"), (2, 0, "user", None), (3, 0, "user", "alone")]
