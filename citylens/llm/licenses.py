@@ -22,14 +22,40 @@ from pyspark.sql import DataFrame
 
 from citylens.llm.text import slices, split_words
 
-# Notices as they stand in headers and read-me files.
+GNU = {"GPL": "*GNU *General *Public *License", "LGPL": "*GNU *Lesser *General *Public *License",
+       "AGPL": "*GNU *Affero *General *Public *License"}
+GNU_VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+CREATIVE_COMMONS = {
+    "BY": "*Attribution", "BY-SA": "*Attribution-ShareAlike", "BY-NC": "*Attribution-NonCommercial",
+    "BY-ND": "*Attribution-NoDerivatives", "BY-NC-SA": "*Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "*Attribution-NonCommercial-NoDerivatives"}
+
+# Notices as they stand in headers and read-me files, and sentences of license texts.
 NOTICES = {
+    "reserved": "*All *rights *reserved",
     "Apache-2.0": "Licensed under the *Apache *License, *Version *2.0",
+    "Apache-2.0-text": "*Apache *License *Version *2.0, January 2004",
     "MIT": "Released under the *MIT *License",
-    "GPL-3.0": "This work is licensed under the *GNU *General *Public *License, *version *3",
-    "CC-BY-NC-4.0": "Licensed under *CC *BY-NC *4.0",
-    "BSD": "*Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MIT-permission": "*Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "ISC": "Released under the *ISC *License",
+    "ISC-permission": "*Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+                      "without fee is hereby granted",
+    "BSD": "*Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "BSD-license": "Released under the *BSD *License",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the *Mozilla *Public *License, *v. *2.0",
+    "MPL-2.0-text": "*Mozilla *Public *License *Version *2.0",
+    "EPL-2.0": "made available under the terms of the *Eclipse *Public *License *2.0",
+    "Unlicense": "This is *free *and *unencumbered *software released into the public domain",
+    **{f"{k}-{v}": f"This work is licensed under the {GNU[k]}, *version *{v}" for k, v in GNU_VERSIONS},
+    **{f"{k}-{v}-short": f"licensed under the {GNU[k]} *v{v}" for k, v in GNU_VERSIONS},
+    **{f"{k}-{v}-header": f"you can redistribute it and/or modify it under the terms of the {GNU[k]} as published by "
+                          f"the Free Software Foundation, either *version *{v} of the License" for k, v in GNU_VERSIONS},
+    **{f"{k}-{v}-text": f"{GNU[k]} *Version *{v}, {day}" for k, v, day in [
+        ("GPL", "2.0", "June 1991"), ("GPL", "3.0", "29 June 2007"), ("LGPL", "2.1", "February 1999"),
+        ("LGPL", "3.0", "29 June 2007"), ("AGPL", "3.0", "19 November 2007")]},
+    **{f"CC-{k}-{v}": f"Licensed under *CC *{k} *{v}" for k in CREATIVE_COMMONS for v in ("3.0", "4.0")},
+    **{f"CC-{k}-4.0-name": f"licensed under a *Creative *Commons {name} *4.0 International License"
+       for k, name in CREATIVE_COMMONS.items()},
 }
 PUNCTUATION = ".,;:!?()[]{}\"'*/#<>|-=_"
 VERSION = r"^v?([0-9]+)(\.0)?$"  # 2, 2.0, v2 and v2.0 are one version
@@ -121,9 +147,11 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage:
                     whole &= having[words[k]]
                 ours = [number.get(w, -1) for w in words]
                 for k in np.flatnonzero(whole & (there >= coverage * len(words))):
-                    found = best_alignment(ours, codes[starts[k]:starts[k + 1]], telling, coverage)
+                    text = codes[starts[k]:starts[k + 1]]
+                    place = np.flatnonzero(text != number.get("", -1))  # comment signs are no words of a notice
+                    found = best_alignment(ours, text[place], telling, coverage)
                     if found:
-                        out.append((int(k), name, len(found) / len(words), found[0][1], found[-1][1]))
+                        out.append((int(k), name, len(found) / len(words), place[found[0][1]], place[found[-1][1]]))
             at, name, share, first, last = zip(*out) if out else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array(name, pa.string()),

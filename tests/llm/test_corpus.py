@@ -206,6 +206,25 @@ def test_license_scan_tells_licenses_apart(spark):
     assert found == {(5, "GPL-3.0")}
 
 
+def test_common_license_notices(spark):
+    gnu = ("This {} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by"
+           "\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    rows = {
+        "Copyright 2020 Nobody. All rights reserved.": "reserved",
+        gnu.format("program", "General Public License", "3"): "GPL-3.0-header",
+        gnu.format("program", "General Public License", "2").replace("software:", "software;"): "GPL-2.0-header",
+        gnu.format("library", "Lesser General Public\n# License", "2.1"): "LGPL-2.1-header",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided": "ISC-permission",
+        "Released under the BSD License": "BSD-license",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0-name",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "GPL-2.0-text",
+    }
+    found = {(r.doc_id, r.license) for r in scan_licenses(documents(spark, list(rows))).collect()}
+    assert found == set(enumerate(rows.values()))
+
+
 def test_preferences(spark):
     # Made-up chat turns.
     a = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "user", "more"), (2, 0, "user", None), (3, 0, "user", "alone")]
