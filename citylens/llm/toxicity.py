@@ -8,6 +8,7 @@ row, so that later models learn how far earlier ones can be trusted.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ LABELLED_ROWS = 10_000
 LEAST_DOCUMENTS = 8  # labelled documents that a word must stand in
 CHANCE = 30.0  # chi-square of word and mark below which a word is left out
 FOLDS = 3
+COPY = 0.8  # similarity of word sets from which texts are near copies
 
 # A toxic document belongs to a category if it has one of its words.
 CATEGORIES = {
@@ -107,19 +109,29 @@ def without_copies(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Rows to learn from: near copies with the same label count once.
 
     Otherwise the words of one toxic text with many copies would look toxic.
-    Copies are found by equal smallest hashes, three at a time, in four ways.
+    Equal smallest hashes, three at a time in four ways, only suggest a copy. It
+    is one if the two word sets have a similarity of ``COPY`` or more.
     """
-    seen, kept = set(), []
+    seen, kept = defaultdict(list), []
     seeds = np.arange(1, 13, dtype=np.uint64)[:, None] << np.uint64(40)
     for k, x in enumerate(sets):
         least = mix(seeds + x.astype(np.uint64)).min(1) if len(x) else np.zeros(12, np.uint64)
-        keys = {(bool(toxic[k]), i, least[i:i + 3].tobytes()) for i in range(0, 12, 3)}
-        if not keys & seen:
+        keys = [(bool(toxic[k]), i, least[i:i + 3].tobytes()) for i in range(0, 12, 3)]
+        if not any(similar(x, sets[j]) for j in {j for key in keys for j in seen[key]}):
             kept.append(k)
-        seen |= keys
+            for key in keys:
+                seen[key].append(k)
     return np.array(kept, int)
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of distinct ids share ``COPY`` of all their ids."""
+    if min(len(a), len(b)) < COPY * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both >= COPY * (len(a) + len(b) - both)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, list[str]] = CATEGORIES,
                  max_rows: int = LABELLED_ROWS) -> list[Link]:
     """Fit on up to ``max_rows`` of the documents that ``labels`` (doc_id,

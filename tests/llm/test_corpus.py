@@ -22,7 +22,7 @@ from citylens.llm.preferences import format_preferences
 from citylens.llm.quality import fit_quality, score_quality
 from citylens.llm.rules import judge, keep_good
 from citylens.llm.token_counts import count_tokens
-from citylens.llm.toxicity import fit_toxicity, score_toxicity
+from citylens.llm.toxicity import fit_toxicity, score_toxicity, without_copies
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 SPACED = re.compile("[^\x20\x09-\x0D]+")
@@ -186,6 +186,13 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     assert len(found) == 402 and sum((found[k] >= 0.5) == toxic[k] for k in range(300, 400)) >= 97
 
 
+def test_only_near_copies_are_left_out_of_training():
+    # Sets share 70 of 130 words, a similarity of 0.54; the last two are near copies of the first.
+    sets = [np.concatenate([np.arange(70), np.arange(30) + 100 * (k + 1)]) for k in range(40)]
+    sets += [sets[0], np.append(sets[0][1:], 99_999)]
+    assert without_copies(sets, np.ones(42, bool)).tolist() == list(range(40))
+
+
 def test_license_scan(spark):
     rows = ["x y\nlicensed under the\nApache License, version 2.0.\nthe end", "the license under apache", None, "",
             "the under " * 500 + "Released under the MIT License. " + "the license " * 500]
