@@ -1,12 +1,13 @@
-"""Token ids of many texts at once, by the libraries of public tokenizers.
-
-A text is cut at spaces that no token crosses. The distinct pieces of a slice
-of texts go through the tokenizer in one batch, and the ids of each text are
-put together from those of its pieces. The ids are those of the whole text.
+"""Token ids of many texts at once, by the files of public tokenizers.
 
 Two kinds of files are read: ``.json`` (the tokenizers library) and ``.model``
-(sentencepiece). Byte-level ``.json`` tokenizers and piece models are cut as
-described; other ``.json`` tokenizers get whole texts.
+(sentencepiece). A byte-level ``.json`` file whose merges are in the order of
+their ids gives the same ids through tiktoken, several times as fast, so whole
+texts go there.
+
+For piece models a text is cut at spaces that no token crosses. The distinct
+pieces of a slice of texts go through the model in one batch, and the ids of
+each text are put together from those of its pieces.
 """
 
 from __future__ import annotations
@@ -25,29 +26,51 @@ import pyarrow.compute as pc
 REMEMBERED = 400_000
 
 
-class ByteLevel:
-    """Byte-level BPE. A token with a space inside starts with that space, or
-    is white space only, so a space after a visible character starts a token."""
+class Ranked:
+    """Byte-level BPE by tiktoken. Special strings in a text are special tokens."""
 
-    # A space that may lie within a token, and the spaces where texts are cut.
-    unsafe = r"(^|[^!-~\p{L}\p{N}]) "
-    cut = re.compile(r"(?<=[!-~\w]) ")
-    line = re.compile(r"(?<=[!-~\w])(\n)(?=[!-~\w])")  # a line break that is a token
-    lead = " "  # what a piece other than the first starts with
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, rules: dict):
+        import tiktoken
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
+        others = (b for b in range(256) if b not in set(printed))
+        byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {x["content"]: x["id"] for x in rules["added_tokens"]}
+        ranks = {bytes(map(byte.__getitem__, x)): i for x, i in rules["model"]["vocab"].items() if x not in special}
+        self.encoding = tiktoken.Encoding("file", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens=special)
+
+    @staticmethod
+    def fits(rules: dict) -> bool:
+        """Whether the rules of a ``.json`` file are those of plain byte-level BPE."""
+        before, model = rules.get("pre_tokenizer") or {}, rules["model"]
+        plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+        odd = rules.get("normalizer") or any(model.get(x) for x in ("dropout", "unk_token", "continuing_subword_prefix",
+                                                                     "end_of_word_suffix", "ignore_merges"))
+        trimmed = any(x["lstrip"] or x["rstrip"] or x["single_word"] for x in rules["added_tokens"])
+        if not plain or odd or trimmed or model["type"] != "BPE":
+            return False
+        pairs = (x.split(" ") if isinstance(x, str) else x for x in model["merges"])
+        merged = [model["vocab"]["".join(x)] for x in pairs]
+        return merged == sorted(merged)
 
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [self.encoding.encode_to_numpy(x, allowed_special="all") for x in texts]
 
-class WholeTexts(ByteLevel):
+
+class WholeTexts:
     """Any other tokenizer of the tokenizers library: texts are not cut."""
 
     unsafe = ""
     cut = line = re.compile(r"(?!)")
 
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 class Pieces:
     """A sentencepiece model. It writes a space as U+2581, puts one before
@@ -56,7 +79,6 @@ class Pieces:
     unsafe = "(^|[ ▁]) | $"
     cut = re.compile("(?<=[^ ▁]) (?!$)")
     line = WholeTexts.line
-    lead = ""  # the model puts the space there itself
 
     def __init__(self, model):
         self.model = model
@@ -68,7 +90,7 @@ class Pieces:
 
 
 @cache
-def load(path: str) -> tuple[ByteLevel | Pieces, dict[str, bytes]]:
+def load(path: str) -> tuple[Ranked | WholeTexts | Pieces, dict[str, bytes]]:
     """The encoder of a tokenizer file and the pieces it remembers; one for
     each worker process."""
     if path.endswith(".model"):
@@ -79,9 +101,8 @@ def load(path: str) -> tuple[ByteLevel | Pieces, dict[str, bytes]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    before = json.loads(tokenizer.to_str()).get("pre_tokenizer") or {}
-    plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
-    return (ByteLevel if plain else WholeTexts)(tokenizer), {}
+    rules = json.loads(tokenizer.to_str())
+    return Ranked(rules) if Ranked.fits(rules) else WholeTexts(tokenizer), {}
 
 
 def coded_pieces(path: str, texts: pa.Array, end: int | None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
@@ -101,11 +122,6 @@ def coded_pieces(path: str, texts: pa.Array, end: int | None) -> tuple[np.ndarra
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     vocab = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    first = stops - sizes
-    if encoder.lead and len(vocab):  # a text's first piece has no space before it
-        heads, codes[first] = np.unique(codes[first], return_inverse=True)
-        codes[first] += len(vocab)
-        vocab = [encoder.lead + x for x in vocab] + [vocab[i] for i in heads]
     if len(known) > REMEMBERED:  # go on with those that were just used
         used = {x: known[x] for x in vocab if x in known}
         known.clear()
@@ -133,6 +149,13 @@ def encode(path: str, texts: pa.Array, end: int | None = None) -> tuple[np.ndarr
     The starts have one entry more than there are texts. ``end`` is an id that
     follows every text. A null text is empty.
     """
+    encoder, _ = load(path)
+    if isinstance(encoder, Ranked):
+        found = encoder.ids(pc.fill_null(texts, "").to_pylist())
+        last = np.array([] if end is None else [end], np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) + len(last)
+        ids = np.concatenate([last[:0], *(x for text in found for x in (text, last))])
+        return ids, np.concatenate([[0], np.cumsum(sizes)])
     codes, table, starts = coded_pieces(path, texts, end)
     length = lengths(table)
     begin = np.cumsum(length) - length
@@ -144,5 +167,7 @@ def encode(path: str, texts: pa.Array, end: int | None = None) -> tuple[np.ndarr
 
 def count(path: str, texts: pa.Array) -> np.ndarray:
     """The number of ids of each text."""
+    if isinstance(load(path)[0], Ranked):
+        return np.diff(encode(path, texts)[1])
     codes, table, starts = coded_pieces(path, texts, None)
     return np.diff(np.concatenate([[0], np.cumsum(lengths(table)[codes])])[starts])

@@ -9,14 +9,18 @@ every machine.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylens.llm.bestfit import pack_whole
 from citylens.llm.decontaminate import contamination_report
 from citylens.llm.jaccard import near_duplicates
+from citylens.llm.lexical import search
 from citylens.llm.licenses import scan_licenses
 from citylens.llm.maxent import count_words, score_texts, train
+from citylens.llm.merkle import fold, manifest, record_digest
 from citylens.llm.packing import pack
 from citylens.llm.quality import fit_quality, score_quality
 from citylens.llm.rules import judge
@@ -53,6 +57,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed whole into sequences of 2048 tokens, one row per
+    piece. Only tokens limit a sequence."""
+    pieces = pack_whole(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, roots and proof of every document in a Merkle manifest by source,
+    and an audit: a fifth of the documents, chosen by the checksum of their ids,
+    is checked with the text in lower case, and fails if that changes it."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, record_digest(*columns, lower))
+    rows = manifest(table(spark, folder, "documents").withColumn("changed", changed), [*columns, "text"],
+                    "source", "doc_id", carry=["doc_id", "changed"])
+    levels = F.transform("proof", lambda s: F.concat(s["before"], s["after"]))
+    return (rows.withColumn("found", F.coalesce("changed", "leaf")).withColumn("folded_root", fold("found", "proof"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(levels, ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 4096 tokens."""
     docs = table(spark, folder, "documents").select("doc_id", "text")

@@ -11,8 +11,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
+from tokenizers import Tokenizer
 
-from citylens.llm import encoders, jaccard
+from citylens.llm import jaccard
 from citylens.llm.decontaminate import contamination_report, decontaminate
 from citylens.llm.jaccard import keep_one, near_duplicates
 from citylens.llm.licenses import scan_licenses
@@ -49,6 +51,14 @@ def tokenizer(name: str) -> str:
     return os.path.join(folder, name)
 
 
+def library_ids(path: str, rows: list) -> list[list[int]]:
+    """Ids of whole texts, by the library that the file is for."""
+    texts = [t or "" for t in rows]
+    if path.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    return [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("span", [10, 7])
 def test_contamination_equals_brute_force(spark, span):
     docs, items = [*texts(120, 40, 1), None, "", "A b"], [*texts(40, 14, 2), None]
@@ -76,8 +86,7 @@ def test_contamination_equals_brute_force(spark, span):
 def test_packing_is_an_exact_round_trip(spark):
     path, rows = tokenizer("byte_bpe_50k.json"), [*texts(60, 300, 3), *ODD]
     pieces = pack(documents(spark, rows), path, sequence_tokens=64, end_id=0).cache()
-    encoder, _ = encoders.load(path)
-    ids = {k: [*x, 0] for k, x in enumerate(encoder.ids([t or "" for t in rows]))}
+    ids = {k: [*x, 0] for k, x in enumerate(library_ids(path, rows))}
     got: dict = {k: [] for k in ids}
     for r in sorted(pieces.collect(), key=lambda r: (r.doc_id, r.start)):
         assert r.start == len(got[r.doc_id]) and r.doc_tokens == len(ids[r.doc_id])
@@ -92,8 +101,7 @@ def test_packing_is_an_exact_round_trip(spark):
 def test_token_counts_equal_the_library(spark, name):
     rnd, parts = random.Random(5), ["a", " ", "  ", "\n", "é", "▁", "!", "1", "'s", "<|endoftext|>", "　", "\t", "\x85"]
     rows = [*ODD, *("".join(rnd.choice(parts) for _ in range(rnd.randint(0, 20))) for _ in range(500))]
-    encoder, _ = encoders.load(tokenizer(name))
-    want = dict(enumerate(map(len, encoder.ids([t or "" for t in rows]))))
+    want = dict(enumerate(map(len, library_ids(tokenizer(name), rows))))
     assert {r.doc_id: r.n_tokens for r in count_tokens(documents(spark, rows), tokenizer(name)).collect()} == want
 
 
