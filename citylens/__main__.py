@@ -1,6 +1,7 @@
 """Command line: run the batch pipeline or one job over a folder of feed exports.
 
     python -m citylens full-run EXPORTS OUT        clean, profile, score, report into OUT
+    python -m citylens full-run-csv FOLDER         the same over six CSV files, into FOLDER/output
     python -m citylens resume OUT                  rebuild both reports from OUT/cleaned
     python -m citylens answer OUT REQUESTS ANSWERS answer both request logs from the reports in OUT
     python -m citylens job NAME EXPORTS OUT        run one job, write its result to OUT
@@ -24,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     full = sub.add_parser("full-run", help="clean, profile, score and report")
     full.add_argument("exports")
     full.add_argument("out")
+    from_csv = sub.add_parser("full-run-csv", help="clean, profile, score and report a folder of CSV files")
+    from_csv.add_argument("folder")
     resume = sub.add_parser("resume", help="rebuild the reports from written cleaned tables")
     resume.add_argument("out")
     answer = sub.add_parser("answer", help="answer request logs from written reports")
@@ -44,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "full-run":
         pipeline.full_run(spark, FeedPaths.in_folder(args.exports), args.out)
+    elif args.command == "full-run-csv":
+        pipeline.full_run_csv(spark, args.folder)
     elif args.command == "resume":
         pipeline.resume_scoring(spark, args.out)
     elif args.command == "answer":

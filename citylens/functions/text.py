@@ -27,8 +27,10 @@ _FIELD_WITH_SEPARATOR = "," + "(" + _FIELD + ")"
 # optional fraction (or a bare fraction), optional exponent.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# Patterns end with \z: $ would also match before a last line break.
+
 # Characters that JVM-style trimming removes from both ends (U+0000-U+0020).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def raw_fields(line: Column) -> Column:
@@ -89,7 +91,7 @@ def strip_edges(value: Column) -> Column:
 
 def is_number(value: Column) -> Column:
     """True when the text is exactly one decimal number."""
-    return F.coalesce(value.rlike("^" + NUMBER_PATTERN + "$"), F.lit(False))
+    return F.coalesce(value.rlike("^" + NUMBER_PATTERN + r"\z"), F.lit(False))
 
 
 def to_double(value: Column) -> Column:
@@ -99,7 +101,7 @@ def to_double(value: Column) -> Column:
 
 def is_integer(value: Column) -> Column:
     """True when the text is an optional sign followed by digits."""
-    return F.coalesce(value.rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    return F.coalesce(value.rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
 
 
 def strip_chars(value: Column, chars: str) -> Column:

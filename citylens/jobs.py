@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylens.plans import access as A
 from citylens.plans import cleaning as C
+from citylens.plans import forecast as FC
 from citylens.plans import lookup as L
 from citylens.plans import pipeline as PL
 from citylens.plans import pricing as P
@@ -25,7 +26,7 @@ from citylens.plans import reports as R
 from citylens.plans import scoring as S
 from citylens.plans import stats as ST
 from citylens.plans.city import City
-from citylens.session import materialize, run_folder
+from citylens.session import run_folder
 from citylens.sources.feeds import FeedPaths, read_lines, read_location_requests, read_zip_requests
 from citylens.sources.sinks import write_profile, write_sorted_table, write_table
 from citylens import streaming as SS
@@ -201,6 +202,12 @@ def zip_crime_trend(spark: SparkSession, root: str) -> DataFrame:
     return A.zip_crime_trend(yearly, city.zips)
 
 
+def zip_crime_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Felonies per 1,000 residents for each zip code and report year."""
+    city = City.from_folder(spark, root)
+    return A.zip_crime_rates(city.incidents, city.lots, city.population)
+
+
 # Prices -------------------------------------------------------------------
 
 def block_price(spark: SparkSession, root: str) -> DataFrame:
@@ -223,12 +230,20 @@ def zip_fenced_price(spark: SparkSession, root: str) -> DataFrame:
     return P.zip_fenced_prices(City.from_folder(spark, root).valuations)
 
 
+def _valuations_of_all_years(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_lines(spark, FeedPaths.in_folder(root).valuations)
+    return C.kept_rows(C.classify_valuations(lines, roll_year=None), C.VALUATION_COLUMNS + ["year"])
+
+
 def valuation_year_prices(spark: SparkSession, root: str) -> DataFrame:
     """Block prices for every roll year on file."""
-    paths = FeedPaths.in_folder(root)
-    all_years = C.kept_rows(C.classify_valuations(read_lines(spark, paths.valuations), roll_year=None),
-                            C.VALUATION_COLUMNS + ["year"])
-    return P.year_block_prices(all_years)
+    return P.year_block_prices(_valuations_of_all_years(spark, root))
+
+
+def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The 2021 price of each block, as expected from the three rolls before."""
+    earlier = _valuations_of_all_years(spark, root).where("year IN ('2018', '2019', '2020')")
+    return FC.forecast_prices(P.year_block_prices(earlier), 2021)
 
 
 def complete_block_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -286,6 +301,11 @@ def borough_report(spark: SparkSession, root: str) -> DataFrame:
     return R.borough_report(City.from_folder(spark, root).block_report())
 
 
+def best_value_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """The blocks that no other block beats on all of crime, transit, schools and price."""
+    return R.best_value_blocks(City.from_folder(spark, root).block_report())
+
+
 def score_price_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each score with block price."""
     return ST.score_price_correlation(City.from_folder(spark, root).block_report())
@@ -350,7 +370,7 @@ def zip_interest(spark: SparkSession, root: str) -> DataFrame:
 
 def _profile_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
     city = City.from_folder(spark, root)
-    prof = materialize(PR.profile(feed, city.raw(feed), city.cleaned(feed)))
+    prof = PR.profile(feed, city.classified(feed))
     write_profile(prof, f"{run_folder(spark, 'profiles', root)}/{PR.PROFILE_DATASETS[feed]}")
     return prof
 

@@ -10,8 +10,9 @@ once into its own cell, where the exact haversine distance decides (boundary
 included). A pair meets in one cell only.
 
 The copied targets are broadcast when they are within ``BROADCAST_ROW_LIMIT``
-rows, and the points then stay where they are. Beyond that the same join is
-left to Spark, with the same rows.
+rows, and the points then stay where they are. Beyond that both sides are
+shuffled by cell. A cell that holds very many points, such as a busy address,
+is split over several tasks, and its targets are repeated for each.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from citylens.functions.geo import (
     packed_neighbour_cells,
     packs_cells,
 )
+from citylens.operators.salting import split_heavy
 from citylens.session import BROADCAST_ROW_LIMIT, materialize
 
 CELLS_IN_REACH = 27  # a cell and its neighbours
@@ -48,8 +50,12 @@ def _around(targets: DataFrame, radius_km: float, earth_radius_km: float) -> tup
     return copies, home
 
 
-def _sized(copies: DataFrame, target_rows: int) -> DataFrame:
-    return F.broadcast(copies) if target_rows * CELLS_IN_REACH <= BROADCAST_ROW_LIMIT else copies
+def _in_cells(located: DataFrame, copies: DataFrame, target_rows: int) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides ready to be joined on the cell, and the join condition."""
+    same_cell = F.col("_home") == F.col("_cell")
+    if target_rows * CELLS_IN_REACH <= BROADCAST_ROW_LIMIT:
+        return located, F.broadcast(copies), same_cell
+    return *split_heavy(located, "_home", copies, "_cell"), same_cell & (F.col("_salt") == F.col("_target_salt"))
 
 
 def radius_join(points: DataFrame, targets: DataFrame, radius_km: float, *,
@@ -77,9 +83,9 @@ def radius_join(points: DataFrame, targets: DataFrame, radius_km: float, *,
     located = points.withColumns({"_home": home, "_cos": F.cos(F.radians("lat"))})
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"), earth_radius_km,
                             cos1=F.col("_cos"), cos2=F.col("_t_cos"))
-    near = (F.col("_home") == F.col("_cell")) & (distance <= radius_km)
-    return (located.join(_sized(t, target_rows), near, how)
-            .withColumn("distance_km", distance).drop("_cell", "_home", "_cos", "_t_cos"))
+    located, t, same_cell = _in_cells(located, t, target_rows)
+    return (located.join(t, same_cell & (distance <= radius_km), how).withColumn("distance_km", distance)
+            .drop("_cell", "_home", "_cos", "_t_cos", "_salt", "_target_salt"))
 
 
 def nearest_within(probes: DataFrame, targets: DataFrame, radius_km: float, *,
@@ -110,7 +116,8 @@ def nearest_within(probes: DataFrame, targets: DataFrame, radius_km: float, *,
         return F.struct(distance.alias("distance_km"), t[target_key].alias(target_key))
 
     in_range = F.filter(F.transform("_near", measured), lambda x: x["distance_km"] <= radius_km)
-    return (located.join(_sized(lists, target_rows), F.col("_home") == F.col("_cell"), "left")
+    located, lists, same_cell = _in_cells(located, lists, target_rows)
+    return (located.join(lists, same_cell, "left")
             .withColumn("_best", F.array_min(in_range))
             .select(*probes.columns, F.col("_best")[target_key].alias(target_key),
                     F.col("_best")["distance_km"].alias("distance_km")))

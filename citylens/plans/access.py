@@ -1,5 +1,5 @@
-"""Access views: which blocks lack schools, whom stations serve, and how
-crime near each zip code moves from year to year."""
+"""Access views: which blocks lack schools, whom stations serve, how crime near
+each zip code moves from year to year and how it compares with its residents."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.functions.geo import SEARCH_RADIUS_KM
+from citylens.operators.nearest import nearest_of_many
 from citylens.operators.radius import nearest_anywhere, radius_join
+from citylens.plans.cleaning import report_year
 
 
 def school_deserts(blocks: DataFrame, schools: DataFrame, radius_km: float = SEARCH_RADIUS_KM,
@@ -64,3 +66,26 @@ def nearest_school_distance(blocks: DataFrame, schools: DataFrame) -> DataFrame:
     near = nearest_anywhere(blocks.select("block_id", "lat", "lon"), sites, target_key="site")
     return (blocks.select("block_id", "lots").join(near.select("block_id", "distance_km"), "block_id", "left")
             .select("block_id", "lots", F.col("distance_km").alias("nearest_school_km")))
+
+
+def zip_crime_rates(incidents: DataFrame, lots: DataFrame, population: DataFrame,
+                    radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """Felonies per 1,000 residents for each zip code and report year.
+
+    An incident belongs to the zip code of the nearest lot that has one, within
+    the radius; of equally near lots the smallest zip code counts. Incidents
+    without such a lot count nowhere. Columns: ``zipcode``, ``year``,
+    ``incidents``, ``felonies``, ``population`` (0 if absent) and
+    ``felony_rate`` (NULL without residents).
+
+    Incidents are added up by location first, so a busy address is placed once.
+    """
+    places = incidents.groupBy("lat", "lon", report_year(F.col("report_date")).alias("year")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count(F.when(F.col("level") == "FELONY", 1)).alias("felonies"))
+    homes = lots.where(F.col("zipcode") != "UNKNOWN").select("lat", "lon", "zipcode")
+    placed = nearest_of_many(places, homes, radius_km, target_key="zipcode").where(F.col("zipcode").isNotNull())
+    counts = placed.groupBy("zipcode", "year").agg(F.sum("incidents").alias("incidents"), F.sum("felonies").alias("felonies"))
+    residents = F.coalesce("population", F.lit(0.0))
+    return (counts.join(population.select("zipcode", "population"), "zipcode", "left")
+            .select("zipcode", "year", "incidents", "felonies", residents.alias("population"),
+                    F.when(residents > 0, 1000 * F.col("felonies") / residents).alias("felony_rate")))

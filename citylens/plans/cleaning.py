@@ -165,7 +165,7 @@ def current_incidents(lines: DataFrame) -> DataFrame:
             .select("complaint_id", "_last.*"))
 
 
-_WKT_POINT = r"^POINT \((" + NUMBER_PATTERN + r") (" + NUMBER_PATTERN + r")\)$"
+_WKT_POINT = r"^POINT \((" + NUMBER_PATTERN + r") (" + NUMBER_PATTERN + r")\)\z"
 
 
 def classify_stations(lines: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def classify_valuations(lines: DataFrame, roll_year: str | None = VALUATION_ROLL
     c = F.col
     typed = {
         # A market value is an optional minus followed by digits.
-        "value_v": F.when(F.coalesce(c("f57").rlike(r"^-?[0-9]+$"), F.lit(False)),
+        "value_v": F.when(F.coalesce(c("f57").rlike(r"^-?[0-9]+\z"), F.lit(False)),
                           c("f57").try_cast("bigint")),
         "area_v": to_double(c("f88")),
     }

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylens.operators.skyline import skyline
+
 MEASURES = ["crime_score", "subway_score", "education_score", "avg_price"]
 BLOCK_REPORT_COLUMNS = ["block_id", "crime_score", "subway_score", "education_score", "avg_price",
                         "lat", "lon"]
 ZIP_REPORT_COLUMNS = ["zipcode", "crime_score", "subway_score", "education_score", "avg_price",
                       "population"]
+BLOCK_REPORT_SCHEMA = ", ".join(f"{c} {'string' if c == 'block_id' else 'double'}" for c in BLOCK_REPORT_COLUMNS)
+ZIP_REPORT_SCHEMA = ", ".join(f"{c} {'string' if c == 'zipcode' else 'double'}" for c in ZIP_REPORT_COLUMNS)
 
 
 def block_report(scores: DataFrame, prices: DataFrame) -> DataFrame:
@@ -51,6 +55,13 @@ def borough_report(report: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("blocks"), *[F.avg(m).alias(m) for m in MEASURES]))
 
 
+def best_value_blocks(report: DataFrame) -> DataFrame:
+    """The reported blocks that no other one beats on crime, transit, schools
+    and price at once, with their four measures."""
+    return skyline(report, lower=["crime_score", "avg_price"], higher=["subway_score", "education_score"]).select(
+        "block_id", *MEASURES)
+
+
 def zip_metric_table(report: DataFrame) -> DataFrame:
     """One row per zip and measure: ``zipcode, population, metric, value``."""
     return (report.unpivot(["zipcode", "population"], MEASURES, "metric", "value")

@@ -86,8 +86,8 @@ class FeedPaths:
     stations: str
     schools: str
     population: str
-    zip_requests: str
-    location_requests: str
+    zip_requests: str = ""
+    location_requests: str = ""
 
     @classmethod
     def in_folder(cls, root: str) -> "FeedPaths":
@@ -103,6 +103,20 @@ class FeedPaths:
             location_requests=f"{root}/location_requests.parquet",
         )
 
+    @classmethod
+    def in_csv_folder(cls, root: str) -> "FeedPaths":
+        """The six CSV files as the city publishes them, in one folder. Each may
+        be a file or a folder of part files. There are no request logs."""
+        root = root.rstrip("/")
+        return cls(
+            complaints=f"{root}/crime.csv",
+            lots=f"{root}/pluto.csv",
+            valuations=f"{root}/property.csv",
+            stations=f"{root}/subway.csv",
+            schools=f"{root}/education.csv",
+            population=f"{root}/zipcodePopulation.csv",
+        )
+
     def raw(self) -> dict[str, str]:
         """The five feeds the cleaners read, by feed name."""
         return {

@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 R_EARTH = 6371.0
 AGES = {"<18", "18-24", "25-44", "45-64", "65+"}
 BOROUGHS = {"BX": "Bronx", "BK": "Brooklyn", "MN": "Manhattan", "QN": "Queens", "SI": "Staten Island"}
-NUM = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
+NUM = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\Z")
 
 
 def split(line: str) -> list[str]:
@@ -63,7 +63,7 @@ def fill(s):
 
 def year_of(date: str):
     t = jtrim(date)[6:]
-    if re.match(r"^[+-]?[0-9]+$", t):
+    if re.match(r"^[+-]?[0-9]+\Z", t):
         v = int(t)
         if -2**31 <= v < 2**31:
             return v
@@ -103,7 +103,7 @@ def clean_incidents(lines):
     return kept, rej, c
 
 
-WKT = re.compile(r"^POINT \(([^ ()]+) ([^ ()]+)\)$")
+WKT = re.compile(r"^POINT \(([^ ()]+) ([^ ()]+)\)\Z")
 
 
 def clean_stations(lines):
@@ -200,7 +200,7 @@ def clean_valuations(lines, year="2020"):
         reason = None
         if any(f[i] == "" for i in (0, 1, 2, 3, 57, 77, 88)):
             reason = "missing_field"
-        elif not re.match(r"^-?[0-9]+$", f[57]):
+        elif not re.match(r"^-?[0-9]+\Z", f[57]):
             reason = "bad_value"
         elif num(f[88]) is None:
             reason = "bad_area"
