@@ -3,32 +3,36 @@
 Documents are sets of hashed word n-grams. All grams have one global order:
 by hash, with very frequent ones last. Two sets as similar as asked share some
 of their first grams in that order, so only documents that meet there are
-compared. The order is cut into fragments; the overlap of a pair is counted
-in each fragment on its own, and the counts are summed.
+compared.
 
-Equal sets are one node, so groups of exact copies cost nothing. Grams that
-few nodes start with give pairs, which are joined with their fragments. Grams
-that many nodes start with are compared in blocks, as matrix products by
-fragment, and only enough links to connect each block are returned.
+Documents that may be similar are brought together under one of the first grams
+they share, each text once per gram and not once per pair. There the order is
+cut into fragments; overlaps are counted in each fragment on its own, and the
+counts are summed for each pair. A gram that many documents start with is
+handled in pairs of blocks. Only links that connect each block are returned.
+
+Equal sets are one node, so exact copies are compared once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.llm.components import connected_components
 from citylens.llm.text import hash_strings, mix, shared_table, slices, split_words
+from citylens.session import BROADCAST_ROW_LIMIT
 
 FREQUENT = 100_000  # grams that are put last, at most
 SHARED = 3  # first grams that a pair must share
 CROWD = 64  # nodes above which the nodes of a gram are compared in blocks
 BLOCK_GRAMS, BLOCK_NODES = 400_000, 800
-FRAGMENTS = 8
+FRAGMENT_GRAMS = 2048
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -57,43 +61,15 @@ def node_of(grams: np.ndarray) -> int | None:
     return int(np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))).view(np.int64)) if len(grams) else None
 
 
-def document_sets(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, text_key (a hash of the text), node (a hash of the set, null if
-    it is empty), size and grams (sorted hashes, 8 bytes each) of every row."""
-    def sets(batches):
-        for batch in slices(batches):
-            found = list(gram_sets(batch.column("text"), n))
-            size = np.array([len(x) for x in found])
-            node = [node_of(x) for x in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
-                 pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "text_key", "node", "size", "grams"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        sets, f"doc_id {kind}, text_key long, node long, size long, grams binary")
-
-
-def node_texts(docs: DataFrame, n: int) -> DataFrame:
-    """The node and the text of every row."""
-    def keyed(batches):
-        for batch in slices(batches):
-            node = [node_of(x) for x in gram_sets(batch.column("text"), n)]
-            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), batch.column("text")], ["node", "text"])
-
-    return docs.select("text").mapInArrow(keyed, "node long, text string")
-
-
-def frequent_grams(sets: DataFrame) -> np.ndarray:
+def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
     """Grams that stand in several documents of one slice, the most frequent
     first to be kept. They only set the order, which any gram may have."""
     def counts(batches):
-        for batch in slices(batches, "grams"):
-            grams = np.frombuffer(b"".join(batch.column("grams").to_pylist()), np.uint64)
-            gram, n = np.unique(grams, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram[n > 3].view(np.int64)), pa.array(n[n > 3])], ["gram", "n"])
+        for batch in slices(batches):
+            gram, count = np.unique(np.concatenate([*gram_sets(batch.column("text"), n)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram[count > 3].view(np.int64)), pa.array(count[count > 3])], ["gram", "n"])
 
-    top = (sets.select("grams").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    top = (docs.select("text").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").toArrow())
     return np.sort(top["gram"].to_numpy().view(np.uint64))
 
@@ -105,26 +81,40 @@ def stands_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
-def first_grams(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """The first grams of each node in the global order: node, size, gram."""
-    def first(batches):
-        for batch in slices(batches, "grams"):
-            rows, out = [], []
-            for raw in batch.column("grams").to_pylist():
-                x = np.frombuffer(raw, np.uint64)
+def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Every row by doc_id, text_key (a hash of its text), node (a hash of its
+    set, null if that is empty), size, and first, the first grams of the set
+    in the global order (8 bytes each)."""
+    frequent = frequent_grams(docs, n)
+
+    def sets(batches):
+        for batch in slices(batches):
+            node, size, first = [], [], []
+            for x in gram_sets(batch.column("text"), n):
+                node.append(node_of(x))
+                size.append(len(x))
                 need = -(-len(x) * percent // 100)
-                k = len(x) - need + min(SHARED, need)
                 late = stands_in(x, frequent)
-                x = np.concatenate([x[~late], x[late]])
-                rows.append(k)
-                out.append(x[:k])
-            at = pa.array(np.repeat(np.arange(len(rows)), rows))
-            gram = np.concatenate(out) if out else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(at), batch.column("size").take(at),
-                                              pa.array(gram.view(np.int64))], ["node", "size", "gram"])
+                first.append(np.concatenate([x[~late], x[late]])[:len(x) - need + min(SHARED, need)].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(node, pa.int64()), pa.array(size, pa.int64()),
+                 pa.array(first, pa.binary())], ["doc_id", "text_key", "node", "size", "first"])
 
-    return (sets.where("size > 0").select("node", "size", "grams")
-            .mapInArrow(first, "node long, size long, gram long").distinct())
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        sets, f"doc_id {kind}, text_key long, node long, size long, first binary")
+
+
+def first_grams(nodes: DataFrame) -> DataFrame:
+    """The first grams of each node, one per row: gram, node, size."""
+    def each(batches):
+        for batch in slices(batches, "first"):
+            raw = batch.column("first").to_pylist()
+            at = pa.array(np.repeat(np.arange(len(raw)), [len(x) // 8 for x in raw]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(raw), np.int64)), batch.column("node").take(at),
+                                              batch.column("size").take(at)], ["gram", "node", "size"])
+
+    return nodes.select("node", "size", "first").mapInArrow(each, "gram long, node long, size long")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -134,19 +124,20 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     shared = n > 1
     column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
     total = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(shared.sum()), 2048):
-        here = (column >= start) & (column < start + 2048)
-        part = np.zeros((len(sets), 2048), np.float32)
+    for start in range(0, int(shared.sum()), FRAGMENT_GRAMS):
+        here = (column >= start) & (column < start + FRAGMENT_GRAMS)
+        part = np.zeros((len(sets), FRAGMENT_GRAMS), np.float32)
         part[row[here], column[here] - start] = 1
         total += part @ part.T
     return total
 
 
-def block_links(percent: int):
-    """A function from the nodes of a block to links that connect them."""
+def block_links(n: int, percent: int):
+    """A function from the nodes of a block, with a text of each, to links that
+    connect those that are similar."""
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+        sets = list(gram_sets(table["text"].combine_chunks(), n))
         size = np.array([len(x) for x in sets], np.float64)
         common = overlaps(sets).astype(np.float64)
         linked = 100 * common >= percent * (size[:, None] + size - common)
@@ -164,83 +155,54 @@ def block_links(percent: int):
     return link
 
 
-def similar_nodes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all nodes with a Jaccard similarity of at
-    least ``percent``."""
-    sets = document_sets(docs, n)  # made anew for each use: hashing costs less than storing 8 bytes a gram
-    first = shared_table(first_grams(sets, frequent_grams(sets), percent), "first-grams")
-    lists = first.groupBy("gram").agg(F.count("*").alias("nodes"), F.sum("size").alias("total"),
-                                      F.bit_xor(F.xxhash64("node")).alias("same")).where("nodes > 1")
-    lists = shared_table(lists, "gram-lists")
+def meeting_places(rows: DataFrame, percent: int) -> DataFrame:
+    """Where nodes are compared: node, gram, i, j. Any two nodes as similar as
+    asked have a place in common."""
+    grams = first_grams(rows.where("size > 0").dropDuplicates(["node"]))
+    met = shared_table(grams.withColumn("nodes", F.count("*").over(Window.partitionBy("gram"))).where("nodes > 1"), "first-grams")
 
-    # Few nodes: pairs that share enough first grams.
-    few = first.join(lists.where(F.col("nodes") <= CROWD).select("gram"), "gram")
+    # Few nodes: those that share enough first grams with another meet under the last gram they share.
+    few = met.where(F.col("nodes") <= CROWD)
     need = f"least({SHARED}, ceil(least(size, other_size) * {percent} / 100))"
     pairs = (few.join(few.selectExpr("gram", "node other", "size other_size"), "gram")
              .where(f"node < other AND 100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
-             .groupBy("node", "other", "size", "other_size").count().where(f"count >= {need}"))
-    pairs = shared_table(pairs.drop("count"), "pairs")
+             # Each gram counts for its part of those needed, so that sizes need not be shuffled.
+             .selectExpr("node", "other", "gram", f"{math.lcm(*range(1, SHARED + 1))} div {need} AS part")
+             .groupBy("node", "other").agg(F.sum("part").alias("part"), F.max("gram").alias("gram"))
+             .where(f"part >= {math.lcm(*range(1, SHARED + 1))}"))
+    places = pairs.select(F.explode(F.array("node", "other")).alias("node"), "gram", F.lit(0).alias("i"), F.lit(0).alias("j"))
 
     # Many nodes: lists of the same nodes are compared once, in pairs of blocks.
-    crowds = lists.where(F.col("nodes") > CROWD).groupBy("nodes", "same").agg(F.min("gram").alias("gram"), F.max("total").alias("total"))
+    crowds = (met.where(F.col("nodes") > CROWD).groupBy("gram", "nodes")
+              .agg(F.sum("size").alias("total"), F.bit_xor(F.xxhash64("node")).alias("same"))
+              .groupBy("nodes", "same").agg(F.min("gram").alias("gram"), F.max("total").alias("total")))
     blocks = F.ceil(F.greatest(F.col("total") / BLOCK_GRAMS, F.col("nodes") / BLOCK_NODES)).cast("int")
-    crowd = (first.join(crowds.select("gram", blocks.alias("blocks")), "gram")
+    crowd = (met.join(crowds.select("gram", blocks.alias("blocks")), "gram")
              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
              .selectExpr("node", "gram", "least(block, with) AS i", "greatest(block, with) AS j"))
-    crowd = shared_table(crowd, "crowds")
-
-    wanted = shared_table(pairs.select("node").union(pairs.select("other")).union(crowd.select("node")).distinct(), "wanted")
-    # Texts are shuffled and stored, as they compress and hashes do not; any text of a node gives its set.
-    texts = shared_table(node_texts(docs, n).join(wanted, "node").groupBy("node").agg(F.first("text").alias("text")),
-                         "wanted-texts")
-    grams = document_sets(texts.withColumnRenamed("node", "doc_id"), n).select("node", "grams")
-    links = (crowd.join(grams, "node").groupBy("gram", "i", "j")
-             .applyInArrow(block_links(percent), "a long, b long"))
-
-    def partial(batches):
-        for batch in batches:
-            ours, theirs = (x.to_pylist() for x in (batch.column("grams"), batch.column("other_grams")))
-            common = [_common(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(ours, theirs)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("other"), batch.column("size"),
-                                              batch.column("other_size"), pa.array(common, pa.int64())],
-                                             ["node", "other", "size", "other_size", "common"])
-
-    parts = fragments(grams)
-    counted = (pairs.join(parts, "node").join(parts.selectExpr("node other", "part", "grams other_grams"), ["other", "part"])
-               .select("node", "other", "size", "other_size", "grams", "other_grams")
-               .mapInArrow(partial, "node long, other long, size long, other_size long, common long")
-               .groupBy("node", "other", "size", "other_size").agg(F.sum("common").alias("common"))
-               .where(f"100 * common >= {percent} * (size + other_size - common)"))
-    return counted.selectExpr("node a", "other b").union(links)
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    both = np.sort(np.concatenate([a, b]))
-    return int((both[1:] == both[:-1]).sum())
-
-
-def fragments(grams: DataFrame) -> DataFrame:
-    """Each set cut at the same ``FRAGMENTS`` - 1 hashes: node, part, grams."""
-    cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS))
-
-    def cut(batches):
-        for batch in slices(batches, "grams"):
-            sets = [np.split(x, np.searchsorted(x, cuts)) for x in
-                    (np.frombuffer(raw, np.uint64) for raw in batch.column("grams").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(pa.array(np.repeat(np.arange(len(sets)), FRAGMENTS))),
-                 pa.array(np.tile(np.arange(FRAGMENTS), len(sets)), pa.int64()),
-                 pa.array([part.tobytes() for x in sets for part in x], pa.binary())], ["node", "part", "grams"])
+    return shared_table(places.union(crowd).distinct(), "meeting-places")
+
 
-    return grams.mapInArrow(cut, "node long, part long, grams binary")
+def similar_nodes(docs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all nodes of ``rows`` with a Jaccard
+    similarity of at least ``percent``."""
+    places = meeting_places(rows, percent)
+    # Any text of a node gives its set.
+    wanted = shared_table(rows.join(places.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key")),
+                          "wanted-texts")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROW_LIMIT else wanted
+    texts = (docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
+             .groupBy("node").agg(F.first("text").alias("text")))
+    return places.join(texts, "node").groupBy("gram", "i", "j").applyInArrow(block_links(n, percent), "a long, b long")
 
 
 def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Every row of ``docs`` by doc_id, text_key (a hash of its text), size of
     its set and component (null for an empty set); written to a table."""
-    found = connected_components(similar_nodes(docs, n, percent))
-    rows = document_sets(docs, n).select("doc_id", "text_key", "size", "node").join(found, "node", "left")
+    sets = shared_table(document_sets(docs, n, percent), "document-sets")
+    found = connected_components(similar_nodes(docs, sets, n, percent))
+    rows = sets.select("doc_id", "text_key", "size", "node").join(found, "node", "left")
     return shared_table(rows.withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
 
 
