@@ -28,7 +28,7 @@ from citylens.llm.components import connected_components
 from citylens.llm.text import hash_strings, mix, shared_table, slices, split_words
 from citylens.session import BROADCAST_ROW_LIMIT
 
-FREQUENT = 100_000  # grams that are put last, at most
+FREQUENT = 500_000  # grams that are put last, at most
 SHARED = 3  # first grams that a pair must share
 CROWD = 64  # nodes above which the nodes of a gram are compared in blocks
 BLOCK_GRAMS, BLOCK_NODES = 400_000, 800
@@ -67,7 +67,7 @@ def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
     def counts(batches):
         for batch in slices(batches):
             gram, count = np.unique(np.concatenate([*gram_sets(batch.column("text"), n)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram[count > 3].view(np.int64)), pa.array(count[count > 3])], ["gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(gram[count > 1].view(np.int64)), pa.array(count[count > 1])], ["gram", "n"])
 
     top = (docs.select("text").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").toArrow())
@@ -185,23 +185,41 @@ def meeting_places(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_nodes(docs: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all nodes of ``rows`` with a Jaccard
-    similarity of at least ``percent``."""
+    """Every node of ``rows`` that has a Jaccard similarity of at least
+    ``percent`` with another: node and component, the smallest node that links
+    lead to.
+
+    Copies of one text meet in many places. Each node is first compared in its
+    most crowded place only, which finds most links. Places whose nodes are all
+    connected by then can add nothing; the others are compared in full.
+    """
     places = meeting_places(rows, percent)
     # Any text of a node gives its set.
     wanted = shared_table(rows.join(places.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key")),
                           "wanted-texts")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROW_LIMIT else wanted
-    texts = (docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
-             .groupBy("node").agg(F.first("text").alias("text")))
-    return places.join(texts, "node").groupBy("gram", "i", "j").applyInArrow(block_links(n, percent), "a long, b long")
+    texts = shared_table(docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
+                         .groupBy("node").agg(F.first("text").alias("text")), "node-texts")
+    place = ["gram", "i", "j"]
+
+    def links(among: DataFrame) -> DataFrame:
+        return among.select("node", *place).join(texts, "node").groupBy(*place).applyInArrow(
+            block_links(n, percent), "a long, b long")
+
+    crowded = places.groupBy(*place).agg(F.count("*").alias("nodes"))
+    home = (places.join(crowded, place).groupBy("node").agg(F.max(F.struct("nodes", *place)).alias("home"))
+            .select("node", "home.gram", "home.i", "home.j"))
+    near = shared_table(links(home), "links")
+    known = places.join(connected_components(near), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = known.groupBy(*place).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return connected_components(near.union(links(places.join(apart, place))))
 
 
 def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Every row of ``docs`` by doc_id, text_key (a hash of its text), size of
     its set and component (null for an empty set); written to a table."""
     sets = shared_table(document_sets(docs, n, percent), "document-sets")
-    found = connected_components(similar_nodes(docs, sets, n, percent))
+    found = similar_nodes(docs, sets, n, percent)
     rows = sets.select("doc_id", "text_key", "size", "node").join(found, "node", "left")
     return shared_table(rows.withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
 
