@@ -1,14 +1,19 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes (spark, docs, folder), works on all that the stage before it
-kept, and returns documents with unchanged columns; the last returns the pieces
-of packed sequences. ``run`` writes each stage as Parquet to the shared folder
-named by ``spark.checkpoint.dir`` and reads it again for the next.
+kept, and returns documents with unchanged columns, whatever their names; the
+last returns the pieces of packed sequences. A null or empty text has no words,
+so the quality rules drop it. Of repeated rows one stays. An empty table gives
+an empty result.
+
+``run`` writes each stage as Parquet to the shared folder named by
+``spark.checkpoint.dir`` and reads it again for the next.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylens.llm.decontaminate import decontaminate
 from citylens.llm.jaccard import keep_one
@@ -23,7 +28,10 @@ def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Documents that the quality classifier accepts. It learns from the raw
     documents that have labels."""
     model = fit_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return score_quality(docs, model).where("quality_score >= 0.7").select(docs.columns)
+    # The other columns are carried as one, since one may be named like the score.
+    carried = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
+    back = (F.col("text" if c == "text" else f"others.`{c}`").alias(c) for c in docs.columns)
+    return score_quality(carried, model).where("quality_score >= 0.7").select(*back)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
