@@ -1,12 +1,16 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The probability of a token is that of its class given the tokens before it,
-times that of the token within its class. The most frequent words are classes
-of their own, other words share a class by their ending. The class model is a
-softmax over hashed features: the word before, the two words before as a pair,
-and the second word before alone (a skip). The probability within a class
-comes from smoothed counts. Together they are a distribution over all words,
-with one unknown word per class.
+The softmax over all words is factored: given the tokens before it, a token's
+class is chosen, and then its leaf within that class. Each of the most frequent
+words has a leaf of its own. The others share leaves by their ending, and within
+a shared leaf the smoothed counts decide. Together this is a distribution over all
+words, with one unknown word per leaf.
+
+Each choice is a softmax over hashed features: the word before, the two words
+before as a pair, and the second word before alone (a skip), each together with
+the class chosen so far. Their weights correct the frequencies of the branches.
+Rare words before are seen by their ending. The number of feature slots grows with
+the corpus.
 
 Training documents are counted and learned from in full. Each task takes
 gradient steps over its own documents; between rounds the tasks' weights are
@@ -15,6 +19,7 @@ averaged.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,9 +31,11 @@ from pyspark.sql import functions as F
 
 from citylens.llm.text import hash_strings, mix, shared_table, slices, split_words
 
-CLASSES = 32
-OWN_CLASS = 12  # frequent words with a class of their own; the last class is the end of a text
-FEATURES = 1 << 13  # 16-bit numbers, which sort fastest
+BRANCHES = 16  # choices at each class
+LEVELS = 2
+LEAVES = BRANCHES ** LEVELS
+OWN_LEAF = LEAVES // 2  # frequent words with a leaf of their own; the last leaf is the end of a text
+BLOCK = 1024  # feature slots in a row of weights
 ROUNDS = 2
 BATCH = 4096
 SMOOTHING = 0.1
@@ -37,16 +44,16 @@ FREQUENT_SHARE = 1 / 50_000
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed tokens of all texts in a row (words, then one end for each), the
-    hashed ending of each, and where texts start."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct words of all texts and of their endings, with
+    the end of a text last; which of them each token is (words, then one end for
+    each text); and where texts start."""
     words = split_words(texts)
-    ends = words.starts[1:]
-    word = hash_strings(words.vocab)
-    ending = hash_strings(pc.utf8_slice_codeunits(words.vocab, -2)) if len(word) else word
-    starts = words.starts + np.arange(len(words.starts))
+    word = np.append(hash_strings(words.vocab), END)
+    ending = np.append(hash_strings(pc.utf8_slice_codeunits(words.vocab, -2)) if len(word) > 1 else word[:0], END)
     codes = words.codes if len(words.codes) else np.zeros(0, np.int64)
-    return np.insert(word[codes], ends, END), np.insert(ending[codes], ends, END), starts
+    return (word, ending, np.insert(codes, words.starts[1:], len(word) - 1),
+            words.starts + np.arange(len(words.starts)))
 
 
 def lookup(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +65,8 @@ def lookup(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 @dataclass
 class Vocabulary:
     """Counts of the training tokens. ``words`` (sorted hashes) and ``counts``
-    are the frequent ones, ``own`` those with a class of their own; ``table``
-    has all (word, class, n)."""
+    are the frequent ones, ``own`` the most frequent, which have a leaf of their
+    own; ``table`` has all (word, ending, n)."""
 
     table: DataFrame
     words: np.ndarray
@@ -67,19 +74,30 @@ class Vocabulary:
     own: np.ndarray
     total: int
     distinct: int
-    class_log: np.ndarray
+    leaf_log: np.ndarray
 
     @property
     def log_total(self) -> float:
         return float(np.log10(self.total + SMOOTHING * (self.distinct + 1)))
 
+    @property
+    def slots(self) -> int:
+        """Feature slots for a corpus of this size. They grow with the cube root of
+        the tokens, so the weights that tasks send stay below their input."""
+        return BLOCK * math.ceil(128 * self.total ** (1 / 3) / BLOCK + 1)
+
+
+def as_context(frequent: np.ndarray, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """What each word is as context: itself if frequent, otherwise its ending."""
+    return np.where(lookup(frequent, word)[1] | (word == END), word, ending)
+
 
-def classes(own: np.ndarray, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
-    """The class of each token."""
-    out = OWN_CLASS + (mix(ending) % np.uint64(CLASSES - OWN_CLASS - 1)).astype(np.int64)
+def leaves(own: np.ndarray, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """The leaf of each word."""
+    out = OWN_LEAF + (mix(ending) % np.uint64(LEAVES - OWN_LEAF - 1)).astype(np.int64)
     at, there = lookup(own, word)
     out[there] = at[there]
-    out[word == END] = CLASSES - 1
+    out[word == END] = LEAVES - 1
     return out
 
 
@@ -87,10 +105,9 @@ def count_words(docs: DataFrame) -> Vocabulary:
     """Count the tokens of all ``docs`` (text)."""
     def count(batches):
         for batch in slices(batches):
-            word, ending, _ = tokens(batch.column("text"))
-            word, first, n = np.unique(word, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending[first].view(np.int64)),
-                                              pa.array(n)], ["word", "ending", "n"])
+            word, ending, codes, _ = tokens(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending.view(np.int64)),
+                                              pa.array(np.bincount(codes, minlength=len(word)))], ["word", "ending", "n"])
 
     counted = shared_table(docs.select("text").mapInArrow(count, "word long, ending long, n long")
                            .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
@@ -98,76 +115,115 @@ def count_words(docs: DataFrame) -> Vocabulary:
     top = counted.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).select("word", "n").toArrow()
     words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.lexsort((words, -counts))
-    own = np.sort([w for w in words[order[:OWN_CLASS + 1]] if w != END][:OWN_CLASS]).astype(np.uint64)
+    own = np.sort([w for w in words[order[:OWN_LEAF + 1]] if w != END][:OWN_LEAF]).astype(np.uint64)
     order = np.argsort(words)
 
-    def classed(batches):
+    def by_leaf(batches):
         for batch in batches:
             word, ending, n = (batch.column(c).to_numpy() for c in ("word", "ending", "n"))
-            of = classes(own, word.view(np.uint64), ending.view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)),
-                                              pa.array(np.bincount(of, n, CLASSES).astype(np.int64)),
-                                              pa.array(np.bincount(of, minlength=CLASSES))], ["class", "n", "words"])
-
-    by = counted.mapInArrow(classed, "class long, n long, words long").groupBy("class").agg(
-        F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas().set_index("class")
-    by = by.reindex(range(CLASSES), fill_value=0)
+            of = leaves(own, word.view(np.uint64), ending.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEAVES)),
+                                              pa.array(np.bincount(of, n, LEAVES).astype(np.int64)),
+                                              pa.array(np.bincount(of, minlength=LEAVES))], ["leaf", "n", "words"])
+
+    by = counted.mapInArrow(by_leaf, "leaf long, n long, words long").groupBy("leaf").agg(
+        F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas().set_index("leaf")
+    by = by.reindex(range(LEAVES), fill_value=0)
     return Vocabulary(counted, words[order], counts[order], own, total, distinct,
                       np.log10(by["n"].to_numpy() + SMOOTHING * (by["words"].to_numpy() + 1)))
 
 
-def features(word: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The hashed context features of each token, a column per kind."""
-    one = np.concatenate([[END], word[:-1]])[:len(word)]
-    two = np.concatenate([[END], one[:-1]])[:len(word)]
+def context_keys(seen: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """The context of each token, one array per kind of feature; ``seen`` is what
+    each token is as context."""
+    one = np.concatenate([[END], seen[:-1]])[:len(seen)]
+    two = np.concatenate([[END], one[:-1]])[:len(seen)]
     two[starts[:-1]] = END
-    kinds = [mix(one), mix(one * np.uint64(3) + two), mix(two + np.uint64(7))]
-    return np.stack([(x % np.uint64(FEATURES)).astype(np.int16) for x in kinds], 1)
-
-
-def log_softmax(weights: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Log probabilities of the classes for rows of features."""
-    x = weights[seen[:, 0]]
-    for k in range(1, seen.shape[1]):
-        x = x + weights[seen[:, k]]
+    return [mix(one), mix(one * np.uint64(3) + two), mix(two + np.uint64(7))]
+
+
+def usual_choices(leaf_log: np.ndarray) -> np.ndarray:
+    """Log probabilities of the branches by counts alone, a row for each class,
+    level by level."""
+    share, rows = 10 ** (leaf_log - leaf_log.max()), []
+    for _ in range(LEVELS):
+        share = share.reshape(-1, BRANCHES)
+        rows.append(np.log(share / share.sum(1, keepdims=True)))
+        share = share.sum(1)
+    return np.concatenate(rows[::-1]).astype(np.float32)
+
+
+def choices(keys: list[np.ndarray], leaf: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices on the way to the leaf of each token, all of the first level
+    first: the class each is made in, the slots of its features, a row per kind,
+    and the branch taken."""
+    kind = np.uint16 if slots <= 1 << 16 else np.int32  # 16-bit numbers sort fastest
+    within, seen, taken = [], [], []
+    for level in range(LEVELS):
+        within.append(leaf // BRANCHES ** (LEVELS - level) + (BRANCHES ** level - 1) // (BRANCHES - 1))
+        path = mix(within[-1] + 1)
+        seen.append([((((key ^ path) * np.uint64(0x9FB21C651E98DF25)) >> np.uint64(32)) * np.uint64(slots)
+                      >> np.uint64(32)).astype(kind) for key in keys])
+        taken.append(leaf // BRANCHES ** (LEVELS - level - 1) % BRANCHES)
+    return np.concatenate(within), np.concatenate(seen, 1), np.concatenate(taken)
+
+
+def log_softmax(usual: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Log probabilities of the branches, a row per choice. The features' weights
+    correct the ``usual`` ones."""
+    x = usual
+    for slots in seen:
+        x = x + weights[slots]
     x -= x.max(1, keepdims=True)
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
-def learn(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, of: np.ndarray) -> None:
+def learn(usual: np.ndarray, weights: np.ndarray, steps: np.ndarray, keys: list[np.ndarray],
+          leaf: np.ndarray) -> None:
     """One pass of gradient steps. ``steps`` counts how often each feature was
     seen; frequent features take smaller steps."""
-    for a in range(0, len(of), BATCH):
-        here, y = seen[a:a + BATCH], of[a:a + BATCH]
-        miss = -np.exp(log_softmax(weights, here))
-        miss[np.arange(len(y)), y] += 1
-        for k in range(here.shape[1]):
-            order = np.argsort(here[:, k], kind="stable")
-            feature = here[order, k]
-            first = np.flatnonzero(np.append(True, feature[1:] != feature[:-1]))
-            feature = feature[first]
-            steps[feature] += np.diff(np.append(first, len(order)))
-            weights[feature] += np.add.reduceat(miss[order], first) / np.sqrt(steps[feature] + 20)[:, None]
+    for a in range(0, len(leaf), BATCH):
+        within, seen, taken = choices([key[a:a + BATCH] for key in keys], leaf[a:a + BATCH], len(weights))
+        miss = -np.exp(log_softmax(usual[within], weights, seen))
+        miss[np.arange(len(taken)), taken] += 1
+        for slots in seen:
+            order = np.argsort(slots, kind="stable")
+            slots = slots[order]
+            first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
+            slots = slots[first]
+            steps[slots] += np.diff(np.append(first, len(order)))
+            weights[slots] += np.add.reduceat(miss[order], first) / np.sqrt(4 * steps[slots] + 20)[:, None]
+
+
+def log_choices(usual: np.ndarray, weights: np.ndarray, keys: list[np.ndarray], leaf: np.ndarray) -> np.ndarray:
+    """The log probability of each token's leaf, given its context."""
+    out = np.empty(len(leaf))
+    for a in range(0, len(leaf), BATCH):
+        within, seen, taken = choices([key[a:a + BATCH] for key in keys], leaf[a:a + BATCH], len(weights))
+        out[a:a + BATCH] = log_softmax(usual[within], weights, seen)[np.arange(len(taken)), taken].reshape(LEVELS, -1).sum(0)
+    return out
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Class weights by feature, learned from all ``docs`` (text) in rounds;
+    """Branch weights by feature slot, learned from all ``docs`` (text) in rounds;
     each document is used in one of them."""
-    own, start = vocabulary.own, np.zeros((FEATURES, CLASSES), np.float32)
-    rows = FEATURES // 16
+    own, frequent, blocks = vocabulary.own, vocabulary.words, vocabulary.slots // BLOCK
+    usual = usual_choices(vocabulary.leaf_log)
+    start = np.zeros((vocabulary.slots, BRANCHES), np.float32)
     for turn in range(ROUNDS):
         def task(batches, start=start):
-            weights, steps = start.copy(), np.zeros(FEATURES, np.float32)
+            weights, steps = start.copy(), np.zeros(len(start), np.float32)
             for batch in slices(batches):
-                word, ending, starts = tokens(batch.column("text"))
-                learn(weights, steps, features(word, starts), classes(own, word, ending))
+                word, ending, codes, starts = tokens(batch.column("text"))
+                learn(usual, weights, steps, context_keys(as_context(frequent, word, ending)[codes], starts),
+                      leaves(own, word, ending)[codes])
             if steps.any():
                 part = TaskContext.get().partitionId()
                 # Weighted by what the task saw of each feature.
                 sums = np.concatenate([weights * steps[:, None], steps[:, None]], 1).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(16)), pa.array(np.full(16, part)),
-                     pa.array([sums[k * rows:(k + 1) * rows].tobytes() for k in range(16)], pa.binary())],
+                    [pa.array(np.arange(blocks)), pa.array(np.full(blocks, part)),
+                     pa.array([sums[k * BLOCK:(k + 1) * BLOCK].tobytes() for k in range(blocks)], pa.binary())],
                     ["block", "part", "sums"])
 
         def add(table: pa.Table) -> pa.Table:
@@ -183,7 +239,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             sums = sums.withColumn("part", group).groupBy("block", "part").applyInArrow(add, kind)
         new = sums.orderBy("block").toArrow()["sums"].to_pylist()
         if new:
-            total = np.concatenate([np.frombuffer(x, np.float32).reshape(rows, CLASSES + 1) for x in new])
+            total = np.concatenate([np.frombuffer(x, np.float32).reshape(BLOCK, BRANCHES + 1) for x in new])
             start = np.where(total[:, -1:] > 0, total[:, :-1] / np.maximum(total[:, -1:], 1), start).astype(np.float32)
     return start
 
@@ -196,21 +252,19 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) ->
     A null or empty text is one token, the end. Counts of frequent words are
     known to every task; other words are joined with the table of counts.
     """
-    frequent, own, class_log = vocabulary.words, vocabulary.own, vocabulary.class_log
-    logs = np.log10(vocabulary.counts + SMOOTHING)
+    frequent, own, leaf_log = vocabulary.words, vocabulary.own, vocabulary.leaf_log
+    logs, usual = np.log10(vocabulary.counts + SMOOTHING), usual_choices(leaf_log)
 
     def score(batches):
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
-            word, ending, starts = tokens(batch.column("text"))
-            of, seen = classes(own, word, ending), features(word, starts)
-            context = np.empty(len(word))
-            for a in range(0, len(word), BATCH):
-                y = of[a:a + BATCH]
-                context[a:a + BATCH] = log_softmax(weights, seen[a:a + BATCH])[np.arange(len(y)), y]
-            context = context / np.log(10) - class_log[of]
+            word, ending, codes, starts = tokens(batch.column("text"))
+            leaf = leaves(own, word, ending)[codes]
+            context = log_choices(usual, weights, context_keys(as_context(frequent, word, ending)[codes], starts), leaf)
+            context = context / np.log(10) - leaf_log[leaf]
             at, there = lookup(frequent, word)
-            known = np.where(there, logs[at] if len(logs) else 0.0, 0.0)
+            known = np.where(there, logs[at] if len(logs) else 0.0, 0.0)[codes]
+            word, there = word[codes], there[codes]
             n = batch.num_rows
             rows = np.repeat(np.arange(n), np.diff(starts))
             sums = [np.add.reduceat(x, starts[:-1]) for x in (known, context, there.astype(np.int64))]

@@ -18,6 +18,7 @@ from citylens.llm import jaccard
 from citylens.llm.decontaminate import contamination_report, decontaminate
 from citylens.llm.jaccard import keep_one, near_duplicates
 from citylens.llm.licenses import scan_licenses
+from citylens.llm import maxent
 from citylens.llm.maxent import count_words, score_texts, train
 from citylens.llm.packing import pack, sequences
 from citylens.llm.preferences import format_preferences
@@ -176,6 +177,30 @@ def test_language_model(spark):
     assert found[0].score > found[0].base_score / 2
 
 
+def test_language_model_is_a_distribution(spark):
+    rnd = random.Random(11)
+    words = ["".join(rnd.choice("abcdefgh") for _ in range(4)) for _ in range(400)]  # made up
+    docs = documents(spark, [" ".join(rnd.choice(words) for _ in range(80)) for _ in range(60)])
+    vocabulary = count_words(docs)
+    weights, usual = train(docs, vocabulary), maxent.usual_choices(vocabulary.leaf_log)
+    assert np.abs(weights).max() > 0 and len(weights) == vocabulary.slots
+    every = np.arange(maxent.LEAVES)
+    for context in range(5):
+        keys = [np.full(len(every), 1_000_003 * context + kind, np.uint64) for kind in range(3)]
+        assert np.exp(maxent.log_choices(usual, weights, keys, every)).sum() == pytest.approx(1, abs=1e-5)
+    table = vocabulary.table.toPandas()
+    leaf = maxent.leaves(vocabulary.own, *(table[c].to_numpy().view(np.uint64) for c in ("word", "ending")))
+    # The words of a leaf and one unknown word share its probability.
+    within = np.bincount(leaf, table["n"] + maxent.SMOOTHING, maxent.LEAVES) + maxent.SMOOTHING
+    assert within == pytest.approx(10 ** vocabulary.leaf_log)
+
+
+def test_more_text_gets_more_feature_slots():
+    none = np.zeros(0)
+    slots = [maxent.Vocabulary(None, none, none, none, total, 1, none).slots for total in (0, 10 ** 6, 10 ** 8, 10 ** 10)]
+    assert slots == sorted(set(slots))
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     rnd = random.Random(10)
     word = lambda: "".join(rnd.choice("abcdefg") for _ in range(4))  # noise words, made up
