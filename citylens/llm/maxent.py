@@ -168,39 +168,50 @@ def choices(keys: list[np.ndarray], leaf: np.ndarray, slots: int) -> tuple[np.nd
     return np.concatenate(within), np.concatenate(seen, 1), np.concatenate(taken)
 
 
-def log_softmax(usual: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Log probabilities of the branches, a row per choice. The features' weights
-    correct the ``usual`` ones."""
+def odds(usual: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Log odds of the branches, a row per choice. The features' weights correct
+    the ``usual`` ones in place. They are bounded, so that no sum of their powers overflows."""
     x = usual
     for slots in seen:
-        x = x + weights[slots]
-    x -= x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+        x += weights.take(slots, 0)
+    return np.clip(x, -40, 40, out=x)
 
 
 def learn(usual: np.ndarray, weights: np.ndarray, steps: np.ndarray, keys: list[np.ndarray],
           leaf: np.ndarray) -> None:
     """One pass of gradient steps. ``steps`` counts how often each feature was
     seen; frequent features take smaller steps."""
+    ones = np.ones(BRANCHES, np.float32)  # a product with it sums short rows fastest
+    rows = weights.view(f"V{weights.itemsize * BRANCHES}").ravel()  # each row as one value, to write it at once
     for a in range(0, len(leaf), BATCH):
         within, seen, taken = choices([key[a:a + BATCH] for key in keys], leaf[a:a + BATCH], len(weights))
-        miss = -np.exp(log_softmax(usual[within], weights, seen))
+        miss = np.exp(odds(usual.take(within, 0), weights, seen))
+        miss *= (-1 / (miss @ ones))[:, None]
         miss[np.arange(len(taken)), taken] += 1
         for slots in seen:
             order = np.argsort(slots, kind="stable")
             slots = slots[order]
             first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
-            slots = slots[first]
-            steps[slots] += np.diff(np.append(first, len(order)))
-            weights[slots] += np.add.reduceat(miss[order], first) / np.sqrt(4 * steps[slots] + 20)[:, None]
+            slots, times = slots[first].astype(np.intp), np.diff(np.append(first, len(order)))
+            change = miss.take(order[first], 0)
+            again = times > 1  # most slots are seen once in a batch and need no sum
+            if again.any():
+                n = times[again]
+                change[again] = np.add.reduceat(miss.take(order[np.repeat(again, times)], 0), np.cumsum(n) - n)
+            now = steps.take(slots) + times.astype(np.float32)
+            steps[slots] = now
+            change *= (1 / np.sqrt(4 * now + 20))[:, None]
+            change += weights.take(slots, 0)
+            rows[slots] = change.view(rows.dtype).ravel()
 
 
 def log_choices(usual: np.ndarray, weights: np.ndarray, keys: list[np.ndarray], leaf: np.ndarray) -> np.ndarray:
     """The log probability of each token's leaf, given its context."""
-    out = np.empty(len(leaf))
+    out, ones = np.empty(len(leaf)), np.ones(BRANCHES, np.float32)
     for a in range(0, len(leaf), BATCH):
         within, seen, taken = choices([key[a:a + BATCH] for key in keys], leaf[a:a + BATCH], len(weights))
-        out[a:a + BATCH] = log_softmax(usual[within], weights, seen)[np.arange(len(taken)), taken].reshape(LEVELS, -1).sum(0)
+        x = odds(usual.take(within, 0), weights, seen)
+        out[a:a + BATCH] = (x[np.arange(len(taken)), taken] - np.log(np.exp(x) @ ones)).reshape(LEVELS, -1).sum(0)
     return out
 
 

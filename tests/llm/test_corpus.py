@@ -14,11 +14,10 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from citylens.llm import jaccard
+from citylens.llm import jaccard, maxent
 from citylens.llm.decontaminate import contamination_report, decontaminate
 from citylens.llm.jaccard import keep_one, near_duplicates
 from citylens.llm.licenses import scan_licenses
-from citylens.llm import maxent
 from citylens.llm.maxent import count_words, score_texts, train
 from citylens.llm.packing import pack, sequences
 from citylens.llm.preferences import format_preferences
