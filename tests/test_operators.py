@@ -210,3 +210,10 @@ def test_nearest_within_keeps_every_probe(spark, monkeypatch, broadcast):
                                     "block_id string, lat double, lon double")
     got = {r.pid: r.block_id for r in nearest_within(probes, targets, 1.5).collect()}
     assert got == {1: "a", 2: None, 3: None, 4: "a"}
+
+
+def test_targets_are_copied_only_where_points_can_be(spark):
+    from citylens.operators.radius import around
+
+    copies, _ = around(spark.createDataFrame([("b", 40.7, -73.9)], "block_id string, lat double, lon double"), 1.5, 6371.0)
+    assert copies.count() < 20
