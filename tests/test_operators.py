@@ -212,6 +212,45 @@ def test_nearest_within_keeps_every_probe(spark, monkeypatch, broadcast):
     assert got == {1: "a", 2: None, 3: None, 4: "a"}
 
 
+def test_sums_within_equal_those_of_all_pairs(spark):
+    from citylens.operators import sums
+
+    random.seed(11)
+
+    def place():
+        return 40.7 + random.uniform(-0.03, 0.03), -73.9 + random.uniform(-0.03, 0.03)
+
+    points = spark.createDataFrame([(random.choice(["a", "b", None]), *place(), random.randint(1, 3), random.randint(0, 5) / 2)
+                                    for _ in range(3000)], "kind string, lat double, lon double, n long, weight double")
+    blocks = spark.createDataFrame([(f"b{i}", *place()) for i in range(60)], "block_id string, lat double, lon double")
+    pairs = points.crossJoin(blocks.toDF("block_id", "t_lat", "t_lon")).withColumn(
+        "km", haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"))).collect()
+    radius = sorted(p.km for p in pairs)[len(pairs) // 3]  # the distance of one pair, which counts as within
+    expected = {}
+    for p in pairs:
+        if p.km <= radius:
+            n, weight = expected.get((p.kind, p.block_id), (0, 0.0))
+            expected[p.kind, p.block_id] = (n + p.n, weight + p.weight)
+    got = {(r.kind, r.block_id): (r.n, r.weight) for r in sums.sums_within(points, blocks, radius, by=("kind",)).collect()}
+    assert got == expected
+
+
+def test_sums_measure_only_points_near_the_border(monkeypatch):
+    import numpy as np
+
+    from citylens.operators import sums
+
+    measured = []
+    split = np.array_split
+    monkeypatch.setattr(sums.np, "array_split", lambda near, n: measured.append(near.size) or split(near, n))
+    side = np.linspace(-1.5, 1.5, 200)
+    where = np.array([(x, y, 0.0) for x in side for y in side])
+    total = np.zeros((1, 2))
+    sums._add(where, np.ones((len(where), 2)), np.arange(len(where)), np.zeros((1, 3)), np.arange(1), 1.0, total, [])
+    assert total[0, 0] == (np.hypot(where[:, 0], where[:, 1]) < 1).sum()
+    assert sum(measured) * sums.FEW_POINTS < len(where) / 4
+
+
 def test_targets_are_copied_only_where_points_can_be(spark):
     from citylens.operators.radius import around
 
