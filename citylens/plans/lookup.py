@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from citylens.functions.geo import SEARCH_RADIUS_KM, valid_coordinates
 from citylens.functions.text import to_double
+from citylens.operators.nearest import nearest_of_many
 from citylens.operators.radius import nearest_within
 from citylens.plans.blocks import block_zip_lists
 from citylens.session import BROADCAST_ROW_LIMIT, materialize
 
 OK, BAD_REQUEST = 200, 400
 
+# Up to so many blocks, each request goes through all blocks near it; among more it looks close by first.
+LISTED_BLOCKS = 10_000
+
 LOCATION_ANSWER_COLUMNS = ["request_id", "status", "block_id", "distance_km", "avg_price",
                            "crime_score", "subway_score", "education_score", "zipcodes"]
 ZIP_ANSWER_COLUMNS = ["request_id", "zipcode", "status", "avg_price", "crime_score",
@@ -153,8 +157,13 @@ def nearest_blocks(requests: DataFrame, targets: DataFrame, radius_km: float = S
     the radius (ties by smallest block_id), NULL for invalid requests or none
     in range."""
     probes = parse_location(requests)
-    near = nearest_within(probes, targets.select("block_id", "lat", "lon"), radius_km,
-                          target_rows=target_rows)
+    places = targets.select("block_id", "lat", "lon")
+    if target_rows is None:
+        target_rows = places.count()
+    if target_rows > LISTED_BLOCKS:
+        near = nearest_of_many(probes, places, radius_km, target_key="block_id")
+    else:
+        near = nearest_within(probes, places, radius_km, target_rows=target_rows)
     return near.select("request_id", "block_id", "distance_km")
 
 

@@ -61,3 +61,17 @@ def test_zip_interest_equals_brute_force(spark):
                 users[z, r.month] |= {r.user_id} - {None}
     want = [(z, m, *n, len(users[z, m])) for (z, m), n in count.items()]
     assert want and rows(jobs.zip_interest(spark, root)) == sorted(want, key=repr)
+
+
+def test_lookups_among_many_blocks_give_the_same_answers(spark, monkeypatch):
+    from citylens.plans import lookup
+
+    blocks = spark.createDataFrame([(f"b{i:03d}", 40.6 + i % 20 * 0.004, -73.9 + i // 20 * 0.004) for i in range(200)]
+                                   + [("a_same_place", 40.6, -73.9)], "block_id string, lat double, lon double")
+    places = [(f"{40.59 + i * 0.0023}", f"{-73.91 + i % 7 * 0.008}") for i in range(40)]
+    requests = spark.createDataFrame([(i, *p) for i, p in enumerate([*places, ("40.6", "-73.9"), (None, "1"), ("x", "1"), ("0", "0")])],
+                                     "request_id long, lat string, lon string")
+    listed = sorted(map(tuple, lookup.nearest_blocks(requests, blocks).collect()))
+    monkeypatch.setattr(lookup, "LISTED_BLOCKS", 0)
+    assert sorted(map(tuple, lookup.nearest_blocks(requests, blocks).collect())) == listed
+    assert {r[1] is None for r in listed} == {True, False}
