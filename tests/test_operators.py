@@ -251,6 +251,28 @@ def test_sums_measure_only_points_near_the_border(monkeypatch):
     assert sum(measured) * sums.FEW_POINTS < len(where) / 4
 
 
+def test_sums_of_several_groups_measure_each_target_once(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from citylens.operators import sums
+
+    measured = []
+    split = np.array_split
+    monkeypatch.setattr(sums.np, "array_split", lambda near, n: measured.append(near.size) or split(near, n))
+    targets = pa.table({"block_id": ["b"], "lat": [40.7], "lon": [-74.0]})
+    size = 40
+    for groups in (1, 4):
+        points = pa.table({"kind": [i % groups for i in range(size)], "lat": [40.7] * size, "n": [1] * size,
+                           "lon": [-74.0 + 0.001 * i for i in range(size)], "weight": [0.5] * size})
+        found = sums._cell_sums(points, targets, ["kind"], "block_id", 3e-4).select(["kind", "n", "weight"]).to_pylist()
+        reached = [i for i in range(size) if hav(40.7, -74.0, 40.7, -74.0 + 0.001 * i) < 3e-4 * 6371]
+        expected = {g: sum(i % groups == g for i in reached) for g in range(groups)}
+        assert {r["kind"]: r["n"] for r in found} == expected
+        assert {r["kind"]: 2 * r["weight"] for r in found} == expected
+    assert measured == [1, 1]
+
+
 def test_targets_are_copied_only_where_points_can_be(spark):
     from citylens.operators.radius import around
 
