@@ -3,9 +3,10 @@
 ``radius.nearest_within`` lists every target within reach of a cell, which
 suits the blocks of a city but not all of its lots. Here the search starts in
 small rings, where lists are short, and most points find their nearest target.
-The few points left are far from any target. For those, the occupied small
-cells within reach are compared first, and only targets in cells that may hold
-the nearest one are measured.
+The points left are far from any target. For those, the occupied small cells
+within reach are compared first, and only targets in cells that may hold the
+nearest one are measured. As the cells in reach grow with the square of the
+radius, this starts with a part of it as well.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from citylens.session import materialize
 
 # The rings searched first, as fractions of the radius.
 RINGS = (1 / 64, 1 / 16)
+# The rings then searched by way of the occupied cells; the last one is the whole radius.
+FAR_RINGS = (1 / 4, 1)
 
 
 def nearest_of_many(probes: DataFrame, targets: DataFrame, radius_km: float, *, target_key: str,
@@ -35,18 +38,24 @@ def nearest_of_many(probes: DataFrame, targets: DataFrame, radius_km: float, *,
                          .groupBy("lat", "lon").agg(F.min(target_key).alias(target_key)))
     count = places.count()
     rest, found = probes, None
-    for ring in RINGS:
-        near = materialize(nearest_within(rest, places, radius_km * ring, target_key=target_key, target_rows=count,
-                                          earth_radius_km=earth_radius_km))
+    for ring in (*RINGS, *FAR_RINGS):
+        if ring in RINGS:
+            near = nearest_within(rest, places, radius_km * ring, target_key=target_key, target_rows=count,
+                                  earth_radius_km=earth_radius_km)
+        else:
+            near = _far(rest, places, radius_km * ring, radius_km * RINGS[-1], target_key, earth_radius_km)
+        if ring == FAR_RINGS[-1]:
+            return found.unionByName(near)
+        near = materialize(near)
         here = near.where(F.col(target_key).isNotNull())
         found = here if found is None else found.unionByName(here)
         rest = near.where(F.col(target_key).isNull()).select(*probes.columns)
-    return found.unionByName(_far(rest, places, radius_km, target_key, earth_radius_km))
 
 
-def _far(probes: DataFrame, places: DataFrame, radius_km: float, target_key: str, earth_radius_km: float) -> DataFrame:
-    """``nearest_of_many`` for few probes, by way of the occupied small cells."""
-    wide, small = (grid_cell_size(radius_km * x, earth_radius_km) for x in (1, RINGS[-1]))
+def _far(probes: DataFrame, places: DataFrame, radius_km: float, small_km: float, target_key: str,
+         earth_radius_km: float) -> DataFrame:
+    """``nearest_of_many`` for few probes, by way of the occupied cells of ``small_km``."""
+    wide, small = (grid_cell_size(km, earth_radius_km) for km in (radius_km, small_km))
     half = small * math.sqrt(3) / 2  # no point of a cell is farther from its centre
     placed = places.select(F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), target_key,
                            cell_of(F.col("lat"), F.col("lon"), small).alias("_small"))
