@@ -273,6 +273,18 @@ def test_sums_of_several_groups_measure_each_target_once(monkeypatch):
     assert measured == [1, 1]
 
 
+def test_lines_without_quotes_need_no_regular_expression(spark, monkeypatch):
+    import citylens.functions.text as text
+
+    lines = ["", ",", "a,b,,", "a, b ,c\td", "no comma", 'a,"b,c",d', '"open,x', None]
+    df = lines_df(spark, lines)
+    assert [r[0] for r in df.select(text.raw_fields(F.col("line"))).collect()] == [
+        [""], ["", ""], ["a", "b", "", ""], ["a", " b ", "c\td"], ["no comma"], ["a", '"b,c"', "d"], ['"open,x'], None]
+    monkeypatch.setattr(text, "_FIELD_WITH_SEPARATOR", "(never)")
+    plain = df.where("line NOT LIKE '%\"%'").select("line", text.raw_fields(F.col("line")).alias("fields")).collect()
+    assert len(plain) == 5 and all(r.fields == r.line.split(",") for r in plain)
+
+
 def test_targets_are_copied_only_where_points_can_be(spark):
     from citylens.operators.radius import around
 
