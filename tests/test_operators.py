@@ -285,6 +285,14 @@ def test_lines_without_quotes_need_no_regular_expression(spark, monkeypatch):
     assert len(plain) == 5 and all(r.fields == r.line.split(",") for r in plain)
 
 
+def test_fields_before_the_first_quote_need_no_regular_expression(spark, monkeypatch):
+    import citylens.functions.text as text
+
+    monkeypatch.setattr(text, "_FIELD_WITH_SEPARATOR", "(never)")
+    df = with_fields(lines_df(spark, ['a,b,c"d,e",f', '"a,b",c', "a,b"]))
+    assert [r.fields for r in df.collect()] == [["a", "b"], [], ["a", "b"]]
+
+
 def test_targets_are_copied_only_where_points_can_be(spark):
     from citylens.operators.radius import around
 
