@@ -293,6 +293,19 @@ def test_fields_before_the_first_quote_need_no_regular_expression(spark, monkeyp
     assert [r.fields for r in df.collect()] == [["a", "b"], [], ["a", "b"]]
 
 
+def test_fenced_means_compute_their_values_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def group(i):
+        computed.add(1)
+        return str(i % 3)
+
+    found = fenced_means(spark.range(90).select(group("id").alias("g"), F.col("id").cast("double").alias("v")), ["g"], "v")
+    assert sorted((r.g, r.n) for r in found.collect()) == [("0", 30), ("1", 30), ("2", 30)]
+    assert computed.value == 90
+
+
 def test_targets_are_copied_only_where_points_can_be(spark):
     from citylens.operators.radius import around
 
